@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace the partitions present in ``df`` and keep every other partition."""
     (
-        df.repartition(partition_col)
+        df.repartition(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 
