@@ -27,14 +27,14 @@ def text_to_timestamp(text: Column) -> Column:
     return F.to_timestamp_ntz(text, F.lit(TIMESTAMP_TEXT))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since 1970-01-01 of a timestamp without zone, read as UTC."""
-    return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def epoch_seconds(column: str) -> Column:
+    """Seconds since 1970-01-01 of a timestamp-without-zone column, read as UTC."""
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return F.call_function("timestampdiff", F.lit("SECOND"), start, end)
+def seconds_between(start: str, end: str) -> Column:
+    """Whole seconds from column ``start`` to column ``end``."""
+    return F.expr(f"timestampdiff(SECOND, `{start}`, `{end}`)")
 
 
 def run_labels(ts: Column) -> dict[str, Column]:

@@ -5,8 +5,8 @@ undirected edge.  Components are found by minimum-label propagation with
 pointer jumping: each round a node takes the smallest label among itself and its
 neighbours, then the label of its label.  Each round is a join and a grouped
 minimum; rounds stop when no label changes, after about log(diameter) rounds on
-these star-like graphs.  Labels are checkpointed every round so lineage stays
-short and a lost executor recomputes one round, not all of them.
+these star-like graphs.  Labels are written to the shared folder every round so
+lineage stays short and a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinsight.sources.sinks import materialize
+
 
 def quote_edges(history: DataFrame) -> DataFrame:
     """Distinct undirected edges (src, dst) in both directions, no self loops."""
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
 
     ``edges`` holds both directions of every edge; ``nodes`` has column ``node``.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "labels")
     for _ in range(max_rounds):
         from_neighbours = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
@@ -39,11 +41,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         stepped = labels.join(from_neighbours, "node", "left").select(
             "node", F.least("label", F.coalesce("cand", "label")).alias("label")
         )
-        jumped = (
+        jumped = materialize(
             stepped.alias("s")
             .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-            .checkpoint()
+            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")),
+            "labels",
         )
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped

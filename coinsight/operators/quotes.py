@@ -138,7 +138,7 @@ def build_daily_fact(quotes: DataFrame, top: DataFrame, now=None, include_price:
 def quote_freshness(quote_responses: DataFrame) -> DataFrame:
     """Age of each run's quotes at request time, from the last-update field."""
     e = quote_entries(quote_responses)
-    age = epoch_seconds(F.col("run_ts")).cast("double") - F.col("LASTUPDATE")
+    age = epoch_seconds("run_ts").cast("double") - F.col("LASTUPDATE")
     return (
         e.withColumn("_age", age)
         .groupBy("run_ts")
@@ -185,7 +185,7 @@ def late_landings(catalog: DataFrame, quotes: DataFrame, late_after_s: int = 360
         return df.select(
             F.lit(endpoint).alias("endpoint"),
             F.to_date("run_ts").alias("run_date"),
-            seconds_between(F.col("run_ts"), F.col("landed_at")).alias("delay"),
+            seconds_between("run_ts", "landed_at").alias("delay"),
         )
 
     both = delays(catalog, "catalog").unionByName(delays(quotes, "quotes"))

@@ -41,9 +41,8 @@ def calendar_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history without exact copies, stored by date of Timestamp."""
     rows = history.with_run_date(history.dedupe_history(_history(spark, tables_dir)))
-    path = fresh_folder(spark, "dedupe_history")
-    sinks.replace_partitions(rows, path, "run_date")
-    return sinks.read_partitioned(spark, path, schemas.HISTORY).select(*schemas.HISTORY_COLUMNS)
+    stored = sinks.store_partitions(rows, fresh_folder(spark, "dedupe_history"), "run_date")
+    return stored.select(*schemas.HISTORY_COLUMNS)
 
 
 def duplicate_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,8 +167,3 @@ def asof_enrich_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows with the name and supply from the latest earlier catalog run."""
     entries = catalog.entries(tables.catalog_responses(spark, tables_dir))
     return asof.asof_enrich_history(_history(spark, tables_dir), entries)
-
-
-def history_with_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The appended history under warehouse names with its run date."""
-    return history.with_run_date(_history(spark, tables_dir)).where(F.col("run_date").isNotNull())

@@ -111,53 +111,47 @@ def quarantine(spark: SparkSession, wh: Warehouse, responses: DataFrame, endpoin
     """Store the rejected responses of one endpoint; return the stored rejects."""
     root = R.CATALOG_ROOT if endpoint == "catalog" else R.QUOTE_ROOT
     rejects = R.rejected(responses, root, endpoint).select(*QUARANTINE.fieldNames())
-    sinks.replace_partitions(rejects, wh.path("quarantine"), "endpoint")
-    return read(spark, wh.path("quarantine"), QUARANTINE).where(F.col("endpoint") == endpoint)
+    return sinks.store_partitions(rejects, wh.path("quarantine"), "endpoint")
 
 
 def load_dim_names(spark: SparkSession, wh: Warehouse, catalog: DataFrame) -> DataFrame:
     quarantine(spark, wh, catalog, "catalog")
     dim = C.build_dim_names(catalog).select(*DIM_NAMES.fieldNames())
-    sinks.replace_partitions(dim, wh.path("dim_names"), "run_month")
-    return read(spark, wh.path("dim_names"), DIM_NAMES)
+    return sinks.store_partitions(dim, wh.path("dim_names"), "run_month")
 
 
 def load_dim_top(spark: SparkSession, wh: Warehouse, catalog: DataFrame, k: int = 50) -> DataFrame:
     quarantine(spark, wh, catalog, "catalog")
     top = C.build_dim_top(catalog, k).select(*DIM_TOP.fieldNames())
-    sinks.replace_partitions(top, wh.path("dim_top"), "run_date")
-    return read(spark, wh.path("dim_top"), DIM_TOP)
+    return sinks.store_partitions(top, wh.path("dim_top"), "run_date")
 
 
 def load_quote_history(spark: SparkSession, wh: Warehouse, quotes: DataFrame, top: DataFrame) -> DataFrame:
     """Flatten quote batches for each day's top coins and replace those days."""
     quarantine(spark, wh, quotes, "quotes")
     rows = Q.build_quote_history(quotes, top)
-    sinks.replace_partitions(rows, wh.path("quotes_history"), "run_date")
-    return read(spark, wh.path("quotes_history"), schemas.HISTORY)
+    return sinks.store_partitions(rows, wh.path("quotes_history"), "run_date")
 
 
 def load_legacy_history(spark: SparkSession, wh: Warehouse, legacy: DataFrame) -> DataFrame:
     """Store the appended legacy history under warehouse names, by run date."""
     rows = tables.rename_legacy(legacy).withColumn("run_date", text_to_date(F.col("Timestamp")))
-    sinks.replace_partitions(rows, wh.path("quotes_history"), "run_date")
-    return read(spark, wh.path("quotes_history"), schemas.HISTORY)
+    return sinks.store_partitions(rows, wh.path("quotes_history"), "run_date")
 
 
 def load_snapshots(spark: SparkSession, wh: Warehouse, history_rows: DataFrame) -> DataFrame:
     """Each day's latest run only, replacing the days present."""
     snap = Q.latest_run_rows(history_rows)
-    sinks.replace_partitions(snap, wh.path("quotes_daily"), "run_date")
-    return read(spark, wh.path("quotes_daily"), schemas.HISTORY)
+    return sinks.store_partitions(snap, wh.path("quotes_daily"), "run_date")
 
 
 def load_daily_fact(spark: SparkSession, wh: Warehouse, snapshots: DataFrame, top: DataFrame, now=None) -> DataFrame:
     """Rank every day's snapshot; store the latest day's rows as the daily table.
 
-    The full multi-day result is checkpointed (one processing time for all of
-    it); the stored table is replaced with its latest run date.
+    The full multi-day result is materialised once (one processing time for all
+    of it); the stored table is replaced with its latest run date.
     """
-    fact = Q.build_daily_fact(snapshots, top, now=now).select(*DAILY_FACT.fieldNames()).checkpoint()
+    fact = sinks.materialize(Q.build_daily_fact(snapshots, top, now=now).select(*DAILY_FACT.fieldNames()), "daily_fact")
     latest = fact.agg(F.max("run_date")).scalar()
     sinks.overwrite_table(fact.where(F.col("run_date") == latest), wh.path("daily_fact"))
     return fact
@@ -165,9 +159,9 @@ def load_daily_fact(spark: SparkSession, wh: Warehouse, snapshots: DataFrame, to
 
 def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFrame) -> DataFrame:
     """Recompute the change table over the whole history and replace it."""
-    changes = build_price_changes(history_rows)
-    changes.repartition("Date_column").write.mode("overwrite").partitionBy("Date_column").parquet(wh.path("price_changes"))
-    return read(spark, wh.path("price_changes"), CHANGES, CHANGE_ORDER)
+    changes = sinks.materialize(build_price_changes(history_rows), "price_changes")
+    sinks.overwrite_partitioned(changes, wh.path("price_changes"), "Date_column")
+    return changes.select(*CHANGE_ORDER)
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, root: str, now=None) -> dict[str, DataFrame]:
@@ -181,13 +175,11 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str, now=None) -
     quotes = tables.quote_responses(spark, tables_dir)
     dim_names = load_dim_names(spark, wh, catalog)
     top = load_dim_top(spark, wh, catalog)
-    load_legacy_history(spark, wh, tables.read_legacy_history(spark, tables.table_path(tables_dir, tables.LEGACY)))
-    new_rows = Q.build_quote_history(quotes, top)
-    sinks.replace_partitions(new_rows, wh.path("quotes_history"), "run_date")
-    quarantine(spark, wh, quotes, "quotes")
-    history = read(spark, wh.path("quotes_history"), schemas.HISTORY)
-    quote_dates = quotes.select(F.to_date("run_ts").alias("run_date")).distinct()
-    snapshots = load_snapshots(spark, wh, history.join(quote_dates, "run_date", "left_semi"))
+    legacy = load_legacy_history(spark, wh, tables.read_legacy_history(spark, tables.table_path(tables_dir, tables.LEGACY)))
+    new_rows = load_quote_history(spark, wh, quotes, top)
+    # The stored history: legacy dates not rebuilt from landed quotes, plus the rebuilt dates.
+    history = legacy.join(new_rows.select("run_date").distinct(), "run_date", "left_anti").unionByName(new_rows)
+    snapshots = load_snapshots(spark, wh, new_rows)
     fact = load_daily_fact(spark, wh, snapshots, top, now=now)
     changes = load_price_changes(spark, wh, history)
     return {

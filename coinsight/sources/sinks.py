@@ -14,10 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _by_partition(df: DataFrame, partition_cols) -> DataFrame:
+    """Hash-partition rows by the output partition columns before a write.
+
+    An explicit partition count keeps adaptive execution from coalescing the
+    shuffle into a few tasks: every task then writes only its own share of the
+    partition values (one file per value), in parallel.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *partition_cols)
+
+
 def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace the partitions present in ``df`` and keep every other partition."""
     (
-        df.repartition(*partition_cols)
+        _by_partition(df, partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -25,9 +36,41 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared storage root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stores columnar files: later
+    plans scan them (with column pruning) instead of recomputing the input.
+    """
+    from coinsight.session import fresh_folder
+
+    path = fresh_folder(df.sparkSession, f"_{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_partitions(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
+    """Materialise ``df`` once, replace its partitions at ``path``, return the rows.
+
+    The rows are written once unpartitioned (cheap to list and read), then by
+    partition into the table; later steps read the materialised copy instead of
+    recomputing the input or listing every partition folder.
+    """
+    rows = materialize(df)
+    replace_partitions(rows, path, *partition_cols)
+    return rows
+
+
 def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Append rows with no key check (the legacy history's behaviour)."""
-    df.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    _by_partition(df, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def overwrite_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace the whole table, partitioned by the given columns."""
+    _by_partition(df, partition_cols).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(*partition_cols).parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
