@@ -162,7 +162,7 @@ def ewma_volatility(history: DataFrame, lam: float = 0.94, currency: str = "USD"
     """Exponentially weighted volatility of log returns per coin.
 
     The recursion v_j = lam * v_(j-1) + (1 - lam) * r_j^2, started at v_1 = r_1^2,
-    unrolls to v_j = lam^j * sum_i c_i * lam^(-i) * r_i^2 with c_1 = 1/lam and
+    unrolls to v_j = lam^j * sum_i c_i * lam^(-i) * r_i^2 with c_1 = 1 and
     c_i = 1 - lam, i.e. a running sum in one window pass.  lam^(-i) stays finite
     for series of up to ~11,000 returns at lam = 0.94 (a run per day for 30 years).
     """
@@ -170,7 +170,7 @@ def ewma_volatility(history: DataFrame, lam: float = 0.94, currency: str = "USD"
     w = Window.partitionBy("Crypto").orderBy("Timestamp")
     j = F.row_number().over(w)
     q = q.withColumn("_j", j)
-    coef = F.when(F.col("_j") == 1, F.lit(1.0 / lam)).otherwise(F.lit(1.0 - lam))
+    coef = F.when(F.col("_j") == 1, F.lit(1.0)).otherwise(F.lit(1.0 - lam))
     term = coef * F.exp(-F.col("_j") * F.lit(math.log(lam))) * F.col("r") * F.col("r")
     running = F.sum(term).over(w.rowsBetween(Window.unboundedPreceding, 0))
     v = F.exp(F.col("_j") * F.lit(math.log(lam))) * running
