@@ -107,27 +107,45 @@ def read(spark: SparkSession, path: str, schema: T.StructType, order: list[str]
     return df.select(*order) if order else df
 
 
+def validated(responses: DataFrame, endpoint: str) -> DataFrame:
+    """Judge and extract every response once and materialise the result.
+
+    Quarantine, page choice and entry parsing then all read this table, so each
+    body is parsed by one pass instead of one pass per step.
+    """
+    root = R.CATALOG_ROOT if endpoint == "catalog" else R.QUOTE_ROOT
+    if "root_json" in responses.columns:
+        return responses
+    return sinks.materialize(R.validate(responses, root), f"validated_{endpoint}")
+
+
 def quarantine(spark: SparkSession, wh: Warehouse, responses: DataFrame, endpoint: str) -> DataFrame:
     """Store the rejected responses of one endpoint; return the stored rejects."""
     root = R.CATALOG_ROOT if endpoint == "catalog" else R.QUOTE_ROOT
     rejects = R.rejected(responses, root, endpoint).select(*QUARANTINE.fieldNames())
-    return sinks.store_partitions(rejects, wh.path("quarantine"), "endpoint")
+    sinks.replace_partitions(rejects, wh.path("quarantine"), "endpoint")
+    return rejects
 
 
-def load_dim_names(spark: SparkSession, wh: Warehouse, catalog: DataFrame) -> DataFrame:
-    quarantine(spark, wh, catalog, "catalog")
+def load_dim_names(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quarantined: bool = False) -> DataFrame:
+    catalog = validated(catalog, "catalog")
+    if not quarantined:
+        quarantine(spark, wh, catalog, "catalog")
     dim = C.build_dim_names(catalog).select(*DIM_NAMES.fieldNames())
     return sinks.store_partitions(dim, wh.path("dim_names"), "run_month")
 
 
-def load_dim_top(spark: SparkSession, wh: Warehouse, catalog: DataFrame, k: int = 50) -> DataFrame:
-    quarantine(spark, wh, catalog, "catalog")
+def load_dim_top(spark: SparkSession, wh: Warehouse, catalog: DataFrame, k: int = 50, quarantined: bool = False) -> DataFrame:
+    catalog = validated(catalog, "catalog")
+    if not quarantined:
+        quarantine(spark, wh, catalog, "catalog")
     top = C.build_dim_top(catalog, k).select(*DIM_TOP.fieldNames())
     return sinks.store_partitions(top, wh.path("dim_top"), "run_date")
 
 
 def load_quote_history(spark: SparkSession, wh: Warehouse, quotes: DataFrame, top: DataFrame) -> DataFrame:
     """Flatten quote batches for each day's top coins and replace those days."""
+    quotes = validated(quotes, "quotes")
     quarantine(spark, wh, quotes, "quotes")
     rows = Q.build_quote_history(quotes, top)
     return sinks.store_partitions(rows, wh.path("quotes_history"), "run_date")
@@ -171,10 +189,11 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str, now=None) -
     history table; each replaces only its own dates.
     """
     wh = Warehouse(root)
-    catalog = tables.catalog_responses(spark, tables_dir)
-    quotes = tables.quote_responses(spark, tables_dir)
-    dim_names = load_dim_names(spark, wh, catalog)
-    top = load_dim_top(spark, wh, catalog)
+    catalog = validated(tables.catalog_responses(spark, tables_dir), "catalog")
+    quotes = validated(tables.quote_responses(spark, tables_dir), "quotes")
+    quarantine(spark, wh, catalog, "catalog")
+    dim_names = load_dim_names(spark, wh, catalog, quarantined=True)
+    top = load_dim_top(spark, wh, catalog, quarantined=True)
     legacy = load_legacy_history(spark, wh, tables.read_legacy_history(spark, tables.table_path(tables_dir, tables.LEGACY)))
     new_rows = load_quote_history(spark, wh, quotes, top)
     # The stored history: legacy dates not rebuilt from landed quotes, plus the rebuilt dates.

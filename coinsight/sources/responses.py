@@ -49,8 +49,26 @@ def reject_reason(root_field: str) -> Column:
     )
 
 
+def validate(responses: DataFrame, root_field: str) -> DataFrame:
+    """Judge every response once: metadata, ``reason`` and the root's JSON text.
+
+    ``root_json`` is kept only for accepted responses.  Jobs that need the
+    rejects, the effective pages and the parsed entries can materialise this
+    table once and pass it to every step instead of the raw responses; a table
+    that is already validated is returned unchanged.
+    """
+    if "root_json" in responses.columns:
+        return responses
+    judged = responses.select(*META_COLUMNS, "body", reject_reason(root_field).alias("reason"))
+    return judged.select(
+        *META_COLUMNS, "reason", F.when(F.col("reason").isNull(), root_text(root_field)).alias("root_json")
+    )
+
+
 def classify(responses: DataFrame, root_field: str) -> DataFrame:
     """Response metadata with its ``reason`` (null when accepted); bodies dropped."""
+    if "reason" in responses.columns:
+        return responses.select(*META_COLUMNS, "reason")
     return responses.select(*META_COLUMNS, reject_reason(root_field).alias("reason"))
 
 
@@ -73,7 +91,9 @@ def rejected(responses: DataFrame, root_field: str, endpoint: str) -> DataFrame:
 def effective_meta(responses: DataFrame, root_field: str) -> DataFrame:
     """One accepted response per (run_ts, batch_id): latest landed, then highest id.
 
-    Returns the narrow metadata of the winners plus ``run_date``.
+    Returns the narrow metadata of the winners plus ``run_date``.  The row_number
+    filter plans as a per-task top-1 before the shuffle, so each task ships at
+    most one row per batch.
     """
     accepted = classify(responses, root_field).where(F.col("reason").isNull())
     latest = Window.partitionBy("run_ts", "batch_id").orderBy(
@@ -87,11 +107,16 @@ def effective_meta(responses: DataFrame, root_field: str) -> DataFrame:
 
 
 def with_bodies(responses: DataFrame, chosen: DataFrame, root_field: str) -> DataFrame:
-    """Join chosen response ids back to their bodies and keep the root's JSON text.
+    """Join chosen response ids back to the root's JSON text.
 
     ``chosen`` carries the metadata columns to keep; only ``response_id`` joins.
+    The chosen side is one narrow row per batch; adaptive execution broadcasts it
+    when it is small, so the text is never shuffled.
     """
-    bodies = responses.select("response_id", root_text(root_field).alias("root_json"))
+    if "root_json" in responses.columns:
+        bodies = responses.where(F.col("reason").isNull()).select("response_id", "root_json")
+    else:
+        bodies = responses.select("response_id", root_text(root_field).alias("root_json"))
     return chosen.join(bodies, "response_id", "inner")
 
 
