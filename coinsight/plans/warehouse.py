@@ -13,6 +13,7 @@ table          partitioned by          write
 quarantine     endpoint                replace the endpoints present
 dim_names      run_month               replace the months present
 dim_top        run_date                replace the days present
+legacy_history run_date                replace the days present
 quotes_history run_date                replace the days present
 quotes_daily   run_date                replace the days present
 daily_fact     (none)                  replace the table with the latest day
@@ -152,9 +153,14 @@ def load_quote_history(spark: SparkSession, wh: Warehouse, quotes: DataFrame, to
 
 
 def load_legacy_history(spark: SparkSession, wh: Warehouse, legacy: DataFrame) -> DataFrame:
-    """Store the appended legacy history under warehouse names, by run date."""
+    """Store the appended legacy history under warehouse names, by run date.
+
+    It is kept apart from the quotes flattened from landed responses, so a
+    rebuild of a run date replaces that date's flattened quotes and never the
+    history appended by earlier runs.
+    """
     rows = tables.rename_legacy(legacy).withColumn("run_date", text_to_date(F.col("Timestamp")))
-    return sinks.store_partitions(rows, wh.path("quotes_history"), "run_date")
+    return sinks.store_partitions(rows, wh.path("legacy_history"), "run_date")
 
 
 def load_snapshots(spark: SparkSession, wh: Warehouse, history_rows: DataFrame) -> DataFrame:
@@ -185,8 +191,8 @@ def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFra
 def build_warehouse(spark: SparkSession, tables_dir: str, root: str, now=None) -> dict[str, DataFrame]:
     """Build both dimensions, both quote tables, the daily fact and the changes.
 
-    The legacy history and the quotes flattened from landed batches go into one
-    history table; each replaces only its own dates.
+    The legacy history and the quotes flattened from landed batches are stored
+    apart, each replacing only its own dates; the change table covers both.
     """
     wh = Warehouse(root)
     catalog = validated(tables.catalog_responses(spark, tables_dir), "catalog")
@@ -196,15 +202,15 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str, now=None) -
     top = load_dim_top(spark, wh, catalog, quarantined=True)
     legacy = load_legacy_history(spark, wh, tables.read_legacy_history(spark, tables.table_path(tables_dir, tables.LEGACY)))
     new_rows = load_quote_history(spark, wh, quotes, top)
-    # The stored history: legacy dates not rebuilt from landed quotes, plus the rebuilt dates.
-    history = legacy.join(new_rows.select("run_date").distinct(), "run_date", "left_anti").unionByName(new_rows)
+    history = legacy.unionByName(new_rows)
     snapshots = load_snapshots(spark, wh, new_rows)
     fact = load_daily_fact(spark, wh, snapshots, top, now=now)
     changes = load_price_changes(spark, wh, history)
     return {
         "dim_names": dim_names,
         "dim_top": top,
-        "quotes_history": history,
+        "legacy_history": legacy,
+        "quotes_history": new_rows,
         "quotes_daily": snapshots,
         "daily_fact": fact,
         "price_changes": changes,
