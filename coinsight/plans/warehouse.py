@@ -181,10 +181,20 @@ def load_daily_fact(spark: SparkSession, wh: Warehouse, snapshots: DataFrame, to
     return fact
 
 
-def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFrame) -> DataFrame:
-    """Recompute the change table over the whole history and replace it."""
+def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Recompute the change table over the whole history and store it.
+
+    ``mode="overwrite"`` replaces the table.  ``mode="append"`` adds the full
+    recomputation to what is stored, as the original daily job did: n runs over
+    k rows then leave k*n*(n+1)/2 rows, so it is kept only for compatibility.
+    """
     changes = sinks.materialize(build_price_changes(history_rows), "price_changes")
-    sinks.overwrite_partitioned(changes, wh.path("price_changes"), "Date_column")
+    if mode == "append":
+        sinks.append_partitions(changes, wh.path("price_changes"), "Date_column")
+    elif mode == "overwrite":
+        sinks.overwrite_partitioned(changes, wh.path("price_changes"), "Date_column")
+    else:
+        raise ValueError("mode must be 'overwrite' or 'append'")
     return changes.select(*CHANGE_ORDER)
 
 

@@ -83,6 +83,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, run_date, partition_col: str = "run_date") -> DataFrame:
+    """One day of a date-partitioned table; the filter prunes to that partition."""
+    return read_partitioned(spark, path, schema).where(F.col(partition_col) == F.lit(run_date).cast("date"))
+
+
 def missing_and_extra(expected: DataFrame, stored: DataFrame, partition_col: str) -> DataFrame:
     """Per partition value of ``expected``: rows missing from and extra in storage.
 
