@@ -34,15 +34,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings for a single-machine session only.  Listing a few hundred date
+# folders on a local disk is faster on the driver than as a distributed job;
+# on a cluster reading object storage, Spark's default (list in parallel above
+# 32 folders) is the right choice and is left alone.
+LOCAL_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "coinsight") -> SparkSession:
     """A local session for development and tests."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
-        .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    for key, value in LOCAL_CONF.items():
+        builder = builder.config(key, value)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
