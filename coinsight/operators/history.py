@@ -25,15 +25,23 @@ def with_run_date(history: DataFrame, name: str = "run_date") -> DataFrame:
     return history.withColumn(name, text_to_date(F.col("Timestamp")))
 
 
-def unique_quotes(history: DataFrame) -> DataFrame:
-    """One row per (Crypto, Currency, Timestamp); copies are identical."""
+def unique_quotes(history: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+    """One row per (Crypto, Currency, Timestamp); copies are identical.
+
+    With ``cluster_by`` (a prefix of the key, such as the series), rows are
+    hash-partitioned by those columns first.  That partitioning already groups
+    every key, so the de-duplication adds no shuffle, and a following window
+    partitioned by the same columns reuses it: one shuffle instead of two.
+    """
+    if cluster_by:
+        history = history.repartition(*cluster_by)
     return history.dropDuplicates(KEY)
 
 
-def priced(history: DataFrame, positive: bool = False) -> DataFrame:
+def priced(history: DataFrame, positive: bool = False, cluster_by: list[str] | None = None) -> DataFrame:
     """Unique quotes with a price (above 0 when ``positive``)."""
     cond = F.col("Price") > 0 if positive else F.col("Price").isNotNull()
-    return unique_quotes(history.where(cond))
+    return unique_quotes(history.where(cond), cluster_by)
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:
@@ -111,7 +119,7 @@ def latest_quotes(history: DataFrame) -> DataFrame:
 
 def monthly_ohlc(history: DataFrame) -> DataFrame:
     """Monthly open, high, low, close and quote count per series."""
-    q = priced(history).withColumn("month", F.trunc(text_to_date(F.col("Timestamp")), "month"))
+    q = priced(history, cluster_by=SERIES).withColumn("month", F.trunc(text_to_date(F.col("Timestamp")), "month"))
     return q.groupBy(*SERIES, "month").agg(
         F.min_by("Price", "Timestamp").alias("open"),
         F.max("Price").alias("high"),
@@ -123,7 +131,7 @@ def monthly_ohlc(history: DataFrame) -> DataFrame:
 
 def yearly_returns(history: DataFrame) -> DataFrame:
     """Return from the first to the last positive quote of each calendar year."""
-    q = priced(history, positive=True)
+    q = priced(history, positive=True, cluster_by=SERIES)
     return (
         q.groupBy(*SERIES, "Year")
         .agg(
@@ -175,7 +183,7 @@ def series_gaps(history: DataFrame) -> DataFrame:
 
 def rerun_conflicts(history: DataFrame) -> DataFrame:
     """Series and dates whose earliest and latest run of the day disagree."""
-    q = with_run_date(unique_quotes(history), "date")
+    q = with_run_date(unique_quotes(history, cluster_by=SERIES), "date")
     per_day = q.groupBy(*SERIES, "date").agg(
         F.count("*").alias("_runs"),
         F.min("Timestamp").alias("first_ts"),

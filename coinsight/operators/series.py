@@ -60,7 +60,7 @@ def calendar_changes(history: DataFrame, horizons=schemas.CHANGE_COLUMNS) -> Dat
 
 def moving_averages(history: DataFrame) -> DataFrame:
     """Seven- and thirty-row moving averages of price, null until enough rows."""
-    q = priced(history)
+    q = priced(history, cluster_by=SERIES)
     w = _by_series("Timestamp")
     n = F.row_number().over(w)
 
@@ -72,7 +72,7 @@ def moving_averages(history: DataFrame) -> DataFrame:
 
 def with_log_returns(history: DataFrame, partition=SERIES) -> DataFrame:
     """Unique positive quotes with r = ln(Price / previous Price) in the partition."""
-    q = priced(history, positive=True)
+    q = priced(history, positive=True, cluster_by=list(partition))
     w = Window.partitionBy(*partition).orderBy("Timestamp")
     return q.withColumn("r", log_return(F.col("Price"), F.lag("Price").over(w)))
 
@@ -87,7 +87,7 @@ def rolling_volatility(history: DataFrame, rows: int = 30) -> DataFrame:
 
 def cumulative_returns(history: DataFrame) -> DataFrame:
     """Return of every positive quote since the series' first one."""
-    q = priced(history, positive=True)
+    q = priced(history, positive=True, cluster_by=SERIES)
     w = _by_series("Timestamp").rowsBetween(Window.unboundedPreceding, 0)
     return q.select(
         *SERIES,
@@ -103,7 +103,7 @@ def max_drawdown(history: DataFrame) -> DataFrame:
     One window pass gives the running peak and, per row, the earliest time that
     peak was reached; an aggregate then picks the deepest row (earliest on ties).
     """
-    q = priced(history, positive=True)
+    q = priced(history, positive=True, cluster_by=SERIES)
     upto = _by_series("Timestamp").rowsBetween(Window.unboundedPreceding, 0)
     before = _by_series("Timestamp").rowsBetween(Window.unboundedPreceding, -1)
     prev_peak = F.max("Price").over(before)
@@ -128,7 +128,7 @@ def max_drawdown(history: DataFrame) -> DataFrame:
 
 def stale_prices(history: DataFrame, min_rows: int = 5) -> DataFrame:
     """Stretches of at least ``min_rows`` consecutive rows with the same price."""
-    q = priced(history)
+    q = priced(history, cluster_by=SERIES)
     w = _by_series("Timestamp")
     changed = F.coalesce(F.col("Price") != F.lag("Price").over(w), F.lit(True))
     stretches = q.withColumn("_s", F.sum(changed.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))

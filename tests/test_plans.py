@@ -52,3 +52,11 @@ def test_series_reports_do_not_gather_rows_into_one_task(spark):
     history = tables.history(spark, data_dir("sf0.001"))
     for df in (S.rolling_volatility(history), S.max_drawdown(history), H.monthly_ohlc(history), H.daily_market_summary(history)):
         assert "SinglePartition" not in plan(df)
+
+
+def test_series_reports_shuffle_the_history_once(spark):
+    history = tables.history(spark, data_dir("sf0.001"))
+    for df in (S.rolling_volatility(history), S.moving_averages(history), H.monthly_ohlc(history), S.max_drawdown(history)):
+        text = plan(df)
+        exchanges = re.findall(r"Arguments: (hashpartitioning\([^)]*\))", text)
+        assert exchanges and all(e.startswith("hashpartitioning(Crypto") for e in exchanges), exchanges
