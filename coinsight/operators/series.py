@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coinsight import schemas
 from coinsight.functions.formats import text_to_date
 from coinsight.functions.stats import log_return
-from coinsight.operators.history import SERIES, priced, unique_quotes
+from coinsight.operators.history import SERIES, priced
 
 
 def _by_series(*order: str) -> Window:

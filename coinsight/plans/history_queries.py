@@ -8,7 +8,6 @@ the shared storage root and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinsight import schemas
 from coinsight.operators import asof, catalog, graph, history, market, series, sketches

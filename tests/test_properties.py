@@ -55,3 +55,26 @@ def test_rebuilding_a_date_replaces_it(spark):
     assert stored.count() == first
     day = sinks.read_snapshot(spark, wh.path("dim_top"), W.DIM_TOP, last_day)
     assert day.count() == stored.where(F.col("run_date") == F.lit(last_day)).count() > 0
+
+
+def test_merging_the_same_updates_twice_gives_the_same_history(spark):
+    from coinsight.operators import quotes as Q
+    from coinsight import schemas
+    from coinsight.plans.quote_queries import merge_into_history
+
+    tables_dir = data_dir("odd")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+    legacy = tables.history(spark, tables_dir).dropDuplicates(["Crypto", "Currency", "Timestamp"])
+    sinks.replace_partitions(legacy.withColumn("run_date", F.to_date(F.substring("Timestamp", 1, 10))), path, "run_date")
+    catalog, quotes = tables.catalog_responses(spark, tables_dir), tables.quote_responses(spark, tables_dir)
+    updates = Q.as_history(
+        Q.restrict_to_universe(Q.quote_entries(quotes), C.build_dim_top(catalog)),
+        extra=["landed_at", "response_id", "batch_id"],
+    )
+    merge_into_history(spark, path, updates)
+    once = sinks.read_partitioned(spark, path, schemas.HISTORY).collect()
+    merge_into_history(spark, path, updates)
+    twice = sinks.read_partitioned(spark, path, schemas.HISTORY)
+    assert_same_rows(twice.collect(), twice.columns, once, twice.columns, label="merge twice")
+    keys = twice.groupBy("Crypto", "Currency", "Timestamp").count()
+    assert keys.where(F.col("count") > 1).count() == 0
