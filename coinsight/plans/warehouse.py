@@ -128,6 +128,14 @@ def quarantine(spark: SparkSession, wh: Warehouse, responses: DataFrame, endpoin
     return rejects
 
 
+def quarantine_both(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Store the rejects of both endpoints in one write; return them."""
+    rejects = R.rejected(catalog, R.CATALOG_ROOT, "catalog").unionByName(R.rejected(quotes, R.QUOTE_ROOT, "quotes"))
+    rejects = rejects.select(*QUARANTINE.fieldNames())
+    sinks.replace_partitions(rejects, wh.path("quarantine"), "endpoint")
+    return rejects
+
+
 def load_dim_names(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quarantined: bool = False) -> DataFrame:
     catalog = validated(catalog, "catalog")
     if not quarantined:
