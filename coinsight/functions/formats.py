@@ -55,6 +55,21 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
     }
 
 
+def period_labels(ts: Column) -> dict[str, Column]:
+    """Partition keys of a run and their text labels.
+
+    ``run_date`` and ``run_month`` (first day of the month) partition the stored
+    tables; ``month_label`` (``January2025``) and ``day_label`` (``2025/Jan/5``)
+    are the readable forms of the same periods.
+    """
+    return {
+        "run_date": F.to_date(ts),
+        "run_month": F.trunc(ts, "month"),
+        "month_label": F.date_format(ts, "MMMMyyyy"),
+        "day_label": F.date_format(ts, "yyyy/MMM/d"),
+    }
+
+
 def scientific_notation(values: Column) -> Column:
     """Format numbers as ``d.dddddde+XX``, rounding the exact double half to even.
 

@@ -182,3 +182,14 @@ def test_same_day_rerun_is_one_more_row(spark):
     assert rows["2025-01-21 15:00:00"].Price_Change_24Hours == 5.0
     snap = Q.latest_run_rows(h.withColumn("run_date", h.Timestamp.substr(1, 10))).collect()
     assert {r.Timestamp for r in snap if r.Timestamp.startswith("2025-01-21")} == {"2025-01-21 15:00:00"}
+
+
+def test_period_labels(spark):
+    from coinsight.functions.formats import period_labels
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(RUN,)], "ts timestamp_ntz")
+    row = df.select(*[c.alias(n) for n, c in period_labels(F.col("ts")).items()]).first()
+    assert (row.run_date, row.run_month, row.month_label, row.day_label) == (
+        dt.date(2025, 1, 5), dt.date(2025, 1, 1), "January2025", "2025/Jan/5"
+    )
