@@ -76,24 +76,23 @@ def daily_entries(responses: DataFrame) -> DataFrame:
 def build_dim_names(responses: DataFrame) -> DataFrame:
     """Monthly symbol-to-name dimension, numbered in catalog document order.
 
-    SerialNumber = entries on earlier pages of the run + position + 1.  Page sizes
-    come from the parsed page table (one row per page), so the offset window sorts
-    pages, not entries.
+    SerialNumber = entries on earlier pages of the run + position + 1.  Page
+    sizes are counted when the pages are validated, so the offsets come from a
+    window over the one-row-per-page metadata, before any body is joined back,
+    and entries are never sorted or shuffled to be numbered.
     """
     pages = monthly_pages(responses)
-    parsed = R.with_bodies(responses, pages.select("response_id", "run_ts", "batch_id"), R.CATALOG_ROOT).select(
-        "run_ts", "batch_id", F.from_json("root_json", schemas.CATALOG_DATA).alias("data")
-    )
-    by_run = Window.partitionBy("run_ts").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    sized = parsed.withColumn("n", F.size("data").cast("bigint"))
-    offsets = sized.select(
-        "run_ts", "batch_id", F.coalesce(F.sum("n").over(by_run), F.lit(0)).alias("offset")
+    earlier = Window.partitionBy("run_ts").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pages.select(
+        "response_id", "run_ts", F.coalesce(F.sum("n_entries").over(earlier), F.lit(0)).alias("offset")
     )
+    parsed = R.with_bodies(responses, offsets, R.CATALOG_ROOT)
     ts = F.date_trunc("second", F.col("run_ts")).cast("timestamp_ntz")
     parts = calendar_parts(F.col("Timestamp"))
     return (
-        parsed.join(offsets, ["run_ts", "batch_id"])
-        .select("run_ts", "offset", F.posexplode("data").alias("pos", "key", "entry"))
+        parsed.select(
+            "run_ts", "offset", F.posexplode(F.from_json("root_json", schemas.CATALOG_DATA)).alias("pos", "key", "entry")
+        )
         .select(
             F.trunc("run_ts", "month").alias("run_month"),
             (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("SerialNumber"),

@@ -59,17 +59,29 @@ def validate(responses: DataFrame, root_field: str) -> DataFrame:
     """
     if "root_json" in responses.columns:
         return responses
-    judged = responses.select(*META_COLUMNS, "body", reject_reason(root_field).alias("reason"))
+    judged = responses.select(
+        *META_COLUMNS, "body", reject_reason(root_field).alias("reason"), entry_count(root_field).alias("_n")
+    )
     return judged.select(
-        *META_COLUMNS, "reason", F.when(F.col("reason").isNull(), root_text(root_field)).alias("root_json")
+        *META_COLUMNS,
+        "reason",
+        F.when(F.col("reason").isNull(), F.col("_n")).alias("n_entries"),
+        F.when(F.col("reason").isNull(), root_text(root_field)).alias("root_json"),
     )
 
 
+def entry_count(root_field: str) -> Column:
+    """Number of keys in the root object (the page's entries); null if it is not one."""
+    return F.size(F.json_object_keys(root_text(root_field))).cast("bigint")
+
+
 def classify(responses: DataFrame, root_field: str) -> DataFrame:
-    """Response metadata with its ``reason`` (null when accepted); bodies dropped."""
+    """Response metadata, ``reason`` (null when accepted) and ``n_entries``; no bodies."""
     if "reason" in responses.columns:
-        return responses.select(*META_COLUMNS, "reason")
-    return responses.select(*META_COLUMNS, reject_reason(root_field).alias("reason"))
+        return responses.select(*META_COLUMNS, "reason", "n_entries")
+    return responses.select(
+        *META_COLUMNS, reject_reason(root_field).alias("reason"), entry_count(root_field).alias("n_entries")
+    )
 
 
 def rejected(responses: DataFrame, root_field: str, endpoint: str) -> DataFrame:
@@ -91,7 +103,8 @@ def rejected(responses: DataFrame, root_field: str, endpoint: str) -> DataFrame:
 def effective_meta(responses: DataFrame, root_field: str) -> DataFrame:
     """One accepted response per (run_ts, batch_id): latest landed, then highest id.
 
-    Returns the narrow metadata of the winners plus ``run_date``.  The row_number
+    Returns the narrow metadata of the winners plus ``n_entries`` and
+    ``run_date``.  The row_number
     filter plans as a per-task top-1 before the shuffle, so each task ships at
     most one row per batch.
     """
@@ -102,7 +115,7 @@ def effective_meta(responses: DataFrame, root_field: str) -> DataFrame:
     return (
         accepted.withColumn("_pick", F.row_number().over(latest))
         .where(F.col("_pick") == 1)
-        .select(*META_COLUMNS, F.to_date("run_ts").alias("run_date"))
+        .select(*META_COLUMNS, "n_entries", F.to_date("run_ts").alias("run_date"))
     )
 
 
@@ -121,11 +134,11 @@ def with_bodies(responses: DataFrame, chosen: DataFrame, root_field: str) -> Dat
 
 
 def latest_run_per(pages: DataFrame, period: Column) -> DataFrame:
-    """For each period, the latest run_ts among the given effective pages.
+    """For each period, the pages of its latest run_ts among the given effective pages.
 
-    ``pages`` is the output of :func:`effective_meta`; the result keeps only the
-    pages of each period's latest run, still narrow (no bodies).
+    ``pages`` is the output of :func:`effective_meta` (one narrow row per page);
+    the latest run of each period is a window maximum over those rows, so the
+    page table is computed once and never joined with itself.
     """
-    runs = pages.select("run_ts").distinct().withColumn("_period", period)
-    last = runs.groupBy("_period").agg(F.max("run_ts").alias("run_ts")).select("run_ts")
-    return pages.join(last, "run_ts", "left_semi")
+    latest = F.max("run_ts").over(Window.partitionBy(period))
+    return pages.withColumn("_latest", latest).where(F.col("run_ts") == F.col("_latest")).drop("_latest")
