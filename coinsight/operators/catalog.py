@@ -36,12 +36,14 @@ def entries(responses: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """
     if pages is None:
         pages = effective_pages(responses)
-    parsed = R.with_bodies(responses, pages.select("response_id", "run_ts", "run_date", "batch_id"), R.CATALOG_ROOT)
+    parsed = R.with_bodies(
+        responses, pages.select("response_id", "run_ts", "run_date", "batch_id", "n_entries"), R.CATALOG_ROOT
+    )
     return parsed.select(
         "run_ts",
         "run_date",
         "batch_id",
-        F.posexplode(F.from_json("root_json", schemas.CATALOG_DATA)).alias("pos", "data_key", "entry"),
+        F.posexplode(R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries"))).alias("pos", "data_key", "entry"),
     ).select(
         "run_ts",
         "run_date",
@@ -84,14 +86,16 @@ def build_dim_names(responses: DataFrame) -> DataFrame:
     pages = monthly_pages(responses)
     earlier = Window.partitionBy("run_ts").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pages.select(
-        "response_id", "run_ts", F.coalesce(F.sum("n_entries").over(earlier), F.lit(0)).alias("offset")
+        "response_id", "run_ts", "n_entries", F.coalesce(F.sum("n_entries").over(earlier), F.lit(0)).alias("offset")
     )
     parsed = R.with_bodies(responses, offsets, R.CATALOG_ROOT)
     ts = F.date_trunc("second", F.col("run_ts")).cast("timestamp_ntz")
     parts = calendar_parts(F.col("Timestamp"))
     return (
         parsed.select(
-            "run_ts", "offset", F.posexplode(F.from_json("root_json", schemas.CATALOG_DATA)).alias("pos", "key", "entry")
+            "run_ts",
+            "offset",
+            F.posexplode(R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries"))).alias("pos", "key", "entry"),
         )
         .select(
             F.trunc("run_ts", "month").alias("run_month"),
@@ -162,8 +166,8 @@ def catalog_size(responses: DataFrame) -> DataFrame:
     Counted per page from the parsed map, with no explode, then summed per run.
     """
     pages = effective_pages(responses)
-    parsed = R.with_bodies(responses, pages.select("response_id", "run_ts"), R.CATALOG_ROOT).select(
-        "run_ts", F.from_json("root_json", schemas.CATALOG_DATA).alias("data")
+    parsed = R.with_bodies(responses, pages.select("response_id", "run_ts", "n_entries"), R.CATALOG_ROOT).select(
+        "run_ts", R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries")).alias("data")
     )
     per_page = parsed.select(
         "run_ts",

@@ -32,7 +32,7 @@ def quote_entries(responses: DataFrame, batches: DataFrame | None = None) -> Dat
     if batches is None:
         batches = effective_batches(responses)
     parsed = R.with_bodies(
-        responses, batches.select("response_id", "run_ts", "run_date", "batch_id", "landed_at"), R.QUOTE_ROOT
+        responses, batches.select("response_id", "run_ts", "run_date", "batch_id", "landed_at", "n_entries"), R.QUOTE_ROOT
     )
     bySymbol = parsed.select(
         "response_id",
@@ -40,7 +40,7 @@ def quote_entries(responses: DataFrame, batches: DataFrame | None = None) -> Dat
         "run_date",
         "batch_id",
         "landed_at",
-        F.explode(F.from_json("root_json", schemas.QUOTE_RAW)).alias("Crypto", "_currencies"),
+        F.explode(R.parse_root(schemas.QUOTE_RAW.valueType, F.col("n_entries"))).alias("Crypto", "_currencies"),
     )
     return bySymbol.select(
         "response_id",

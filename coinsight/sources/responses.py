@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CATALOG_ROOT = "Data"
 QUOTE_ROOT = "RAW"
@@ -142,3 +143,26 @@ def latest_run_per(pages: DataFrame, period: Column) -> DataFrame:
     """
     latest = F.max("run_ts").over(Window.partitionBy(period))
     return pages.withColumn("_latest", latest).where(F.col("run_ts") == F.col("_latest")).drop("_latest")
+
+
+def _per_entry(text: Column, value_type: T.DataType) -> Column:
+    """Parse a JSON object entry by entry: a malformed entry becomes null alone."""
+    raw = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    if isinstance(value_type, T.MapType):
+        return F.transform_values(raw, lambda _k, v: _per_entry(v, value_type.valueType))
+    return F.transform_values(raw, lambda _k, v: F.from_json(v, value_type))
+
+
+def parse_root(value_type: T.DataType, expected_entries: Column | None = None) -> Column:
+    """The root object (``root_json``) as a map of ``value_type``, in document order.
+
+    The whole object is parsed in one pass.  A single entry that does not fit
+    the declared type (a number or null where an object belongs) makes that
+    parse return null for the whole page, so when the map's size differs from
+    the number of keys counted at validation, the page is parsed entry by entry
+    instead and only the odd entries come out empty.
+    """
+    map_type = T.MapType(T.StringType(), value_type)
+    whole = F.from_json(F.col("root_json"), map_type)
+    expected = expected_entries if expected_entries is not None else F.size(F.json_object_keys(F.col("root_json")))
+    return F.when(F.size(whole) == expected, whole).otherwise(_per_entry(F.col("root_json"), value_type))

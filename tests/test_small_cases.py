@@ -193,3 +193,23 @@ def test_period_labels(spark):
     assert (row.run_date, row.run_month, row.month_label, row.day_label) == (
         dt.date(2025, 1, 5), dt.date(2025, 1, 1), "January2025", "2025/Jan/5"
     )
+
+
+def test_entries_that_are_not_objects_keep_the_rest_of_the_page(spark):
+    # Made-up pages with a number, null, a string and an array where an entry object belongs.
+    catalog = responses(
+        spark,
+        [(1, RUN, 0, 200, '{"Data":{"A":5,"B":{"Symbol":"B","IsTrading":true},"C":null,"D":"x","E":[1],"F":{"Symbol":"F"}}}')],
+    )
+    rows = C.entries(catalog).orderBy("pos").collect()
+    assert [(r.pos, r.data_key, r.Symbol) for r in rows] == [
+        (0, "A", None), (1, "B", "B"), (2, "C", None), (3, "D", None), (4, "E", None), (5, "F", "F")
+    ]
+    names = C.build_dim_names(catalog).orderBy("SerialNumber").collect()
+    assert [(r.SerialNumber, r.Symbol) for r in names] == [(1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "E"), (6, "F")]
+    quotes = responses(
+        spark,
+        [(2, RUN, 0, 200, '{"RAW":{"A":null,"B":{"USD":{"PRICE":2}},"C":{"USD":null,"EUR":{"PRICE":3}},"D":7}}')],
+    )
+    got = sorted((r.Crypto, r.Currency, r.PRICE) for r in Q.quote_entries(quotes).collect())
+    assert got == [("B", "USD", 2.0), ("C", "EUR", 3.0), ("C", "USD", None)]
