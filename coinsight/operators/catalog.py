@@ -40,10 +40,12 @@ def entries(responses: DataFrame, pages: DataFrame | None = None) -> DataFrame:
         responses, pages.select("response_id", "run_ts", "run_date", "batch_id", "n_entries"), R.CATALOG_ROOT
     )
     return parsed.select(
+        "run_ts", "run_date", "batch_id", R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries")).alias("_data")
+    ).select(
         "run_ts",
         "run_date",
         "batch_id",
-        F.posexplode(R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries"))).alias("pos", "data_key", "entry"),
+        F.posexplode("_data").alias("pos", "data_key", "entry"),
     ).select(
         "run_ts",
         "run_date",
@@ -92,11 +94,8 @@ def build_dim_names(responses: DataFrame) -> DataFrame:
     ts = F.date_trunc("second", F.col("run_ts")).cast("timestamp_ntz")
     parts = calendar_parts(F.col("Timestamp"))
     return (
-        parsed.select(
-            "run_ts",
-            "offset",
-            F.posexplode(R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries"))).alias("pos", "key", "entry"),
-        )
+        parsed.select("run_ts", "offset", R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries")).alias("_data"))
+        .select("run_ts", "offset", F.posexplode("_data").alias("pos", "key", "entry"))
         .select(
             F.trunc("run_ts", "month").alias("run_month"),
             (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("SerialNumber"),

@@ -34,15 +34,11 @@ def quote_entries(responses: DataFrame, batches: DataFrame | None = None) -> Dat
     parsed = R.with_bodies(
         responses, batches.select("response_id", "run_ts", "run_date", "batch_id", "landed_at", "n_entries"), R.QUOTE_ROOT
     )
-    bySymbol = parsed.select(
-        "response_id",
-        "run_ts",
-        "run_date",
-        "batch_id",
-        "landed_at",
-        F.explode(R.parse_root(schemas.QUOTE_RAW.valueType, F.col("n_entries"))).alias("Crypto", "_currencies"),
-    )
-    return bySymbol.select(
+    keep = ["response_id", "run_ts", "run_date", "batch_id", "landed_at"]
+    by_symbol = parsed.select(
+        *keep, R.parse_root(schemas.QUOTE_RAW.valueType, F.col("n_entries")).alias("_raw")
+    ).select(*keep, F.explode("_raw").alias("Crypto", "_currencies"))
+    return by_symbol.select(
         "response_id",
         "run_ts",
         "run_date",
