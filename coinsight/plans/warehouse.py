@@ -193,8 +193,9 @@ def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFra
     """Recompute the change table over the whole history and store it.
 
     ``mode="overwrite"`` replaces the table.  ``mode="append"`` adds the full
-    recomputation to what is stored, as the original daily job did: n runs over
-    k rows then leave k*n*(n+1)/2 rows, so it is kept only for compatibility.
+    recomputation to what is stored, keeping every past run's version: n daily
+    runs over a history growing by k rows leave k*n*(n+1)/2 rows, so it suits
+    only readers that pick one run's version themselves.
     """
     changes = sinks.materialize(build_price_changes(history_rows), "price_changes")
     if mode == "append":
