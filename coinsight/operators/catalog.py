@@ -133,7 +133,12 @@ def top_by(day_entries: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 def build_dim_top(responses: DataFrame, k: int = 50) -> DataFrame:
     """Daily top-k trading coins by mined supply, supply in scientific notation."""
-    top = top_by(daily_entries(responses), [F.col("supply").desc_nulls_last()], k)
+    return top_from_entries(daily_entries(responses), k)
+
+
+def top_from_entries(day_entries: DataFrame, k: int = 50) -> DataFrame:
+    """The daily top-k list from entries of each day's latest catalog run."""
+    top = top_by(day_entries, [F.col("supply").desc_nulls_last()], k)
     return top.select(
         "run_date",
         F.col("rank").cast("int").alias("rank"),
