@@ -213,3 +213,10 @@ def test_entries_that_are_not_objects_keep_the_rest_of_the_page(spark):
     )
     got = sorted((r.Crypto, r.Currency, r.PRICE) for r in Q.quote_entries(quotes).collect())
     assert got == [("B", "USD", 2.0), ("C", "EUR", 3.0), ("C", "USD", None)]
+
+
+def test_top_by_another_attribute_descending(catalog):
+    rows = C.top_by_attribute(catalog, attribute="CoinName", k=3, ascending=False).orderBy("rank").collect()
+    assert [(r.rank, r.Symbol, r.attribute_value) for r in rows] == [(1, "ZRO", "Zero"), (2, "ZED", "Zed"), (3, "TWN", "Twin")]
+    with pytest.raises(ValueError):
+        C.top_by_attribute(catalog, attribute="Description")
