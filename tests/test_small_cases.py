@@ -220,3 +220,18 @@ def test_top_by_another_attribute_descending(catalog):
     assert [(r.rank, r.Symbol, r.attribute_value) for r in rows] == [(1, "ZRO", "Zero"), (2, "ZED", "Zed"), (3, "TWN", "Twin")]
     with pytest.raises(ValueError):
         C.top_by_attribute(catalog, attribute="Description")
+
+
+def test_catalog_as_of_a_time_between_runs(spark):
+    later = RUN + dt.timedelta(days=1)
+    df = responses(
+        spark,
+        [
+            (1, RUN, 0, 200, '{"Data":{"A":{"CoinName":"a1","TotalCoinsMined":1},"B":{"CoinName":"b1"}}}'),
+            (2, later, 0, 200, '{"Data":{"A":{"CoinName":"a2","TotalCoinsMined":"2"}}}'),
+        ],
+    )
+    before = {r.Symbol: (r.run_ts, r.CoinName, r.supply) for r in C.catalog_as_of(df, RUN + dt.timedelta(hours=1)).collect()}
+    assert before == {"A": (RUN, "a1", 1.0), "B": (RUN, "b1", None)}
+    latest = {r.Symbol: (r.run_ts, r.CoinName, r.supply) for r in C.catalog_as_of(df).collect()}
+    assert latest == {"A": (later, "a2", None), "B": (RUN, "b1", None)}
