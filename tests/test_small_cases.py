@@ -235,3 +235,23 @@ def test_catalog_as_of_a_time_between_runs(spark):
     assert before == {"A": (RUN, "a1", 1.0), "B": (RUN, "b1", None)}
     latest = {r.Symbol: (r.run_ts, r.CoinName, r.supply) for r in C.catalog_as_of(df).collect()}
     assert latest == {"A": (later, "a2", None), "B": (RUN, "b1", None)}
+
+
+def test_status_changes_and_validity_intervals(spark):
+    days = [RUN + dt.timedelta(days=i) for i in range(4)]
+    df = responses(
+        spark,
+        [
+            (1, days[0], 0, 200, '{"Data":{"A":{"CoinName":"a","IsTrading":true}}}'),
+            (2, days[1], 0, 200, '{"Data":{"B":{"CoinName":"b"}}}'),
+            (3, days[2], 0, 200, '{"Data":{"A":{"CoinName":"a","IsTrading":true},"B":{"CoinName":"b"}}}'),
+            (4, days[3], 0, 200, '{"Data":{"A":{"CoinName":"a"},"B":{"CoinName":"b","IsTrading":false}}}'),
+        ],
+    )
+    changes = sorted((r.Symbol, r.prev_run_ts, r.run_ts, r.previous, r.current) for r in C.trading_status_changes(df).collect())
+    assert changes == [("A", days[2], days[3], "true", "unknown"), ("B", days[2], days[3], "unknown", "false")]
+    scd = sorted((r.Symbol, r.valid_from, r.valid_to, r.is_current) for r in C.coin_dimension_history(df).collect())
+    assert scd == [
+        ("A", days[0], days[3], False), ("A", days[3], None, True),
+        ("B", days[1], days[3], False), ("B", days[3], None, True),
+    ]
