@@ -255,3 +255,23 @@ def test_status_changes_and_validity_intervals(spark):
         ("A", days[0], days[3], False), ("A", days[3], None, True),
         ("B", days[1], days[3], False), ("B", days[3], None, True),
     ]
+
+
+def test_market_cap_index_by_hand(spark):
+    from coinsight.operators import market as M
+
+    t1, t2, t3 = "2025-01-01 11:00:00", "2025-01-02 11:00:00", "2025-01-03 11:00:00"
+    rows = [
+        ("A", "USD", 10.0, 100.0, t1), ("B", "USD", 5.0, 300.0, t1),
+        ("A", "USD", 11.0, 110.0, t2), ("B", "USD", 4.0, 240.0, t2), ("C", "USD", 1.0, 1000.0, t2),
+        ("A", "USD", 12.0, 120.0, t3), ("C", "USD", 2.0, 2000.0, t3), ("C", "USD", 2.0, 2000.0, t3),
+    ]
+    h = spark.createDataFrame(
+        [(c, cur, p, m, ts, "1", "Jan", 2025) for c, cur, p, m, ts in rows],
+        "Crypto string, Currency string, Price double, Market_Cap double, Timestamp string, Day string, Month string, Year bigint",
+    )
+    got = {r.Timestamp: (r.level, r.used) for r in M.market_cap_index(h).collect()}
+    assert got[t1] == (1000.0, 0)
+    assert got[t2][1] == 2 and abs(got[t2][0] - 875.0) < 1e-9
+    expected_t3 = 875.0 * (110 * 12 / 11 + 1000 * 2 / 1) / 1110
+    assert got[t3][1] == 2 and abs(got[t3][0] - expected_t3) < 1e-9
