@@ -275,3 +275,17 @@ def test_market_cap_index_by_hand(spark):
     assert got[t2][1] == 2 and abs(got[t2][0] - 875.0) < 1e-9
     expected_t3 = 875.0 * (110 * 12 / 11 + 1000 * 2 / 1) / 1110
     assert got[t3][1] == 2 and abs(got[t3][0] - expected_t3) < 1e-9
+
+
+def test_series_gaps_by_hand(spark):
+    from coinsight.operators import history as H
+
+    runs = [f"2025-01-0{i} 11:00:00" for i in range(1, 6)]
+    rows = [("Y", "USD", 1.0, None, ts) for ts in runs] + [("X", "USD", 1.0, None, runs[i]) for i in (0, 3, 4)]
+    rows.append(("X", "USD", 1.0, None, runs[3]))
+    h = spark.createDataFrame(
+        [(c, cur, p, m, ts, "1", "Jan", 2025) for c, cur, p, m, ts in rows],
+        "Crypto string, Currency string, Price double, Market_Cap double, Timestamp string, Day string, Month string, Year bigint",
+    )
+    got = {r.Crypto: (r.first_ts, r.last_ts, r.present, r.missed, r.longest_gap) for r in H.series_gaps(h).collect()}
+    assert got == {"X": (runs[0], runs[4], 3, 2, 2), "Y": (runs[0], runs[4], 5, 0, 0)}
