@@ -289,3 +289,14 @@ def test_series_gaps_by_hand(spark):
     )
     got = {r.Crypto: (r.first_ts, r.last_ts, r.present, r.missed, r.longest_gap) for r in H.series_gaps(h).collect()}
     assert got == {"X": (runs[0], runs[4], 3, 2, 2), "Y": (runs[0], runs[4], 5, 0, 0)}
+
+
+def test_max_drawdown_ties_pick_the_earliest_peak_and_trough(spark):
+    ts = [f"2025-01-0{i} 11:00:00" for i in range(1, 7)]
+    rows = [("X", p, t) for p, t in zip([10.0, 12.0, 12.0, 6.0, 6.0, 15.0], ts)] + [("Y", p, t) for p, t in zip([1.0, 2.0, 3.0], ts)]
+    h = spark.createDataFrame(
+        [(c, "USD", p, None, t, "1", "Jan", 2025) for c, p, t in rows],
+        "Crypto string, Currency string, Price double, Market_Cap double, Timestamp string, Day string, Month string, Year bigint",
+    )
+    got = {r.Crypto: (r.max_drawdown, r.peak_ts, r.trough_ts) for r in S.max_drawdown(h).collect()}
+    assert got == {"X": (0.5, ts[1], ts[3]), "Y": (0.0, None, None)}
