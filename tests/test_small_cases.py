@@ -300,3 +300,14 @@ def test_max_drawdown_ties_pick_the_earliest_peak_and_trough(spark):
     )
     got = {r.Crypto: (r.max_drawdown, r.peak_ts, r.trough_ts) for r in S.max_drawdown(h).collect()}
     assert got == {"X": (0.5, ts[1], ts[3]), "Y": (0.0, None, None)}
+
+
+def test_stale_prices_by_hand(spark):
+    ts = [f"2025-01-{i:02d} 11:00:00" for i in range(1, 13)]
+    prices = [1.0, 2.0, 2.0, 2.0, 2.0, 2.0, 3.0, 4.0, 4.0, 4.0, 4.0, 5.0]
+    h = spark.createDataFrame(
+        [("X", "USD", p, None, t, "1", "Jan", 2025) for p, t in zip(prices, ts)],
+        "Crypto string, Currency string, Price double, Market_Cap double, Timestamp string, Day string, Month string, Year bigint",
+    )
+    got = [(r.start_ts, r.end_ts, r.Price, r.length) for r in S.stale_prices(h).collect()]
+    assert got == [(ts[1], ts[5], 2.0, 5)]
