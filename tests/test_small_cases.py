@@ -311,3 +311,35 @@ def test_stale_prices_by_hand(spark):
     )
     got = [(r.start_ts, r.end_ts, r.Price, r.length) for r in S.stale_prices(h).collect()]
     assert got == [(ts[1], ts[5], 2.0, 5)]
+
+
+def _usd_history(spark, rows):
+    return spark.createDataFrame(
+        [(c, cur, p, None, t, "1", "Jan", 2025) for c, cur, p, t in rows],
+        "Crypto string, Currency string, Price double, Market_Cap double, Timestamp string, Day string, Month string, Year bigint",
+    )
+
+
+def test_rerun_with_zero_first_price_has_no_relative_difference(spark):
+    from coinsight.operators import history as H
+
+    h = _usd_history(spark, [
+        ("X", "USD", 0.0, "2025-01-05 11:00:00"), ("X", "USD", 2.0, "2025-01-05 15:00:00"),
+        ("Y", "USD", 4.0, "2025-01-05 11:00:00"), ("Y", "USD", 5.0, "2025-01-05 13:00:00"), ("Y", "USD", 6.0, "2025-01-05 15:00:00"),
+        ("Z", "USD", None, "2025-01-05 11:00:00"), ("Z", "USD", 1.0, "2025-01-05 15:00:00"),
+    ])
+    got = {r.Crypto: (r.first_price, r.last_price, r.rel_diff) for r in H.rerun_conflicts(h).collect()}
+    assert got == {"X": (0.0, 2.0, None), "Y": (4.0, 6.0, 0.5)}
+
+
+def test_top_movers_break_ties_by_symbol(spark):
+    from coinsight.operators import market as M
+
+    t1, t2 = "2025-01-05 11:00:00", "2025-01-06 11:00:00"
+    h = _usd_history(spark, [
+        ("B", "USD", 1.0, t1), ("B", "USD", 2.0, t2),
+        ("A", "USD", 1.0, t1), ("A", "USD", 2.0, t2),
+        ("C", "USD", 2.0, t1), ("C", "USD", 1.0, t2),
+    ])
+    got = sorted((r.direction, r.rank, r.Crypto, r.pct) for r in M.top_movers_daily(h, k=2).collect())
+    assert got == [("gainer", 1, "A", 1.0), ("gainer", 2, "B", 1.0), ("loser", 1, "C", -0.5), ("loser", 2, "A", 1.0)]
