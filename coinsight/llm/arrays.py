@@ -89,9 +89,9 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def window_hash(values: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive 64-bit values."""
+    """Hash of every run of ``size`` consecutive 64-bit values along the first axis."""
     n = max(0, len(values) - size + 1)
-    total = np.zeros(n, dtype=np.uint64)
+    total = np.zeros((n, *values.shape[1:]), dtype=np.uint64)
     for i in range(size):
         total *= np.uint64(_BASE)
         total += values[i : i + n]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinsight.llm import benchmark_leaks, packing, pseudonyms, token_files, top_k, url_reputation
+from coinsight.llm import benchmark_leaks, language, near_duplicates, packing, pseudonyms, token_files, top_k, url_reputation
 from coinsight.llm.scratch import Scratch
 from coinsight.llm.tokens import read_vocabulary
 
@@ -53,3 +53,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also with changed numbers, names or units."""
     return benchmark_leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    out = language.held_out(F.col("doc_id"), 3, 1)
+    found = language.classify(docs, language.learn(docs.where(~out)))
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
