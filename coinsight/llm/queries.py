@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinsight.llm import benchmark_leaks, language, near_duplicates, packing, pseudonyms, token_files, top_k, url_reputation
+from coinsight.llm import benchmark_leaks, language, near_duplicates, packing, pseudonyms, repeats, token_files, top_k, url_reputation, word_model
 from coinsight.llm.scratch import Scratch
 from coinsight.llm.tokens import read_vocabulary
 
@@ -66,3 +66,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that stand earlier in the corpus."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a word model of six sevenths of them."""
+    out = language.held_out(F.col("doc_id"), 7, 2)
+    scores = word_model.score_texts(_table(spark, tables_dir, "documents"), ~out)
+    return scores.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
