@@ -131,6 +131,45 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
     return label
 
 
+def predict(column: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Main language, its share of the word bytes, and the language spans of every text."""
+    data, offsets = text_bytes(column)
+    parts, sizes, owners = [], [], []
+    for a, b in slices(offsets) if model.languages else ():
+        part = data[offsets[a] : offsets[b]]
+        begin, end, owner = words(part, offsets[a : b + 1] - offsets[a])
+        if len(begin):
+            parts.append(word_scores(model, part, begin))
+            sizes.append(end - begin)
+            owners.append(owner + a)
+    n = len(column)
+    owner = size = path = np.zeros(0, dtype=np.int64)
+    first = np.zeros(n + 1, dtype=np.int64)
+    if parts:
+        owner, size = np.concatenate(owners), np.concatenate(sizes)
+        first = np.searchsorted(owner, np.arange(n + 1))
+        path = best_path(np.concatenate(parts), first)
+    mass = np.zeros((n, max(1, len(model.languages))))
+    np.add.at(mass, (owner, path), size)
+    letters = np.concatenate([[0], np.cumsum((data < 128) & _LETTER[data])])[offsets]
+    known = np.diff(letters) > 0
+    for row in np.flatnonzero(~known & (np.diff(offsets) > 0)):
+        known[row] = any(map(str.isalpha, column[int(row)].as_py()))
+    known &= mass.sum(axis=1) > 0
+    score = np.where(known, mass.max(axis=1) / np.maximum(mass.sum(axis=1), 1), 0.0)
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+    new = np.ones(len(owner) + 1, dtype=bool)
+    new[1:-1] = (np.diff(owner) != 0) | (np.diff(path) != 0)
+    cut = np.flatnonzero(new)
+    cut, lengths = cut[:-1], np.diff(cut)
+    spans = pa.StructArray.from_arrays(
+        [pa.array(names[path[cut]], pa.string()), pa.array((cut - first[owner[cut]]).astype(np.int32)), pa.array(lengths.astype(np.int32))],
+        ["lang", "first_word", "n_words"],
+    )
+    spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[cut], np.arange(n + 1)).astype(np.int32)), spans)
+    return pa.array(names[np.where(known, mass.argmax(axis=1), -1)], pa.string()), pa.array(score), spans
+
+
 def classify(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
     """The main language of every text and its language spans.
 
@@ -142,45 +181,30 @@ def classify(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> Data
 
     def label(batches):
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            parts, sizes, owners = [], [], []
-            for a, b in slices(offsets) if model.languages else ():
-                part = data[offsets[a] : offsets[b]]
-                begin, end, owner = words(part, offsets[a : b + 1] - offsets[a])
-                if len(begin):
-                    parts.append(word_scores(model, part, begin))
-                    sizes.append(end - begin)
-                    owners.append(owner + a)
-            n = len(batch)
-            if parts:
-                owner, size = np.concatenate(owners), np.concatenate(sizes)
-                first = np.searchsorted(owner, np.arange(n + 1))
-                path = best_path(np.concatenate(parts), first)
-            else:
-                owner = size = path = np.zeros(0, dtype=np.int64)
-                first = np.zeros(n + 1, dtype=np.int64)
-            mass = np.zeros((n, max(1, len(model.languages))))
-            np.add.at(mass, (owner, path), size)
-            plain = np.concatenate([[0], np.cumsum(_SCRIPT[np.where(data < 128, data, 0)] > 0)])[offsets]
-            known = np.diff(plain) > 0
-            for row in np.flatnonzero(~known & (np.diff(offsets) > 0)):
-                known[row] = any(map(str.isalpha, batch.column("text")[int(row)].as_py()))
-            known &= mass.sum(axis=1) > 0
-            main = mass.argmax(axis=1)
-            score = np.where(known, mass.max(axis=1) / np.maximum(mass.sum(axis=1), 1), 0.0)
-            cut = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(path) != 0)])) if len(owner) else np.zeros(0, dtype=np.int64)
-            names = np.array([*model.languages, UNKNOWN], dtype=object)
-            spans = pa.StructArray.from_arrays(
-                [pa.array(names[path[cut]], pa.string()), pa.array((cut - first[owner[cut]]).astype(np.int32)), pa.array(np.diff(np.append(cut, len(owner))).astype(np.int32))],
-                ["lang", "first_word", "n_words"],
-            )
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[cut], np.arange(n + 1)).astype(np.int32)), spans)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[np.where(known, main, -1)], pa.string()), pa.array(score), lists], [key, "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *predict(batch.column(1), model)], [key, "lang_pred", "score", "spans"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, F.col("text").cast("string").alias("text")).mapInArrow(label, f"`{key}` {kind}, lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>")
 
 
+def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+    """The documents whose main language covers at least ``least`` of their words.
+
+    All columns stay; ``lang`` becomes the recognised language.  Null texts and texts
+    without a letter go.
+    """
+    names = docs.columns
+
+    def keep(batches):
+        for batch in batches:
+            lang, score, _ = predict(batch.column(names.index("text")), model)
+            columns = [lang if name == "lang" else column for name, column in zip(names, batch.columns)]
+            good = (score.to_numpy() >= least) & (np.array(lang.to_pylist(), dtype=object) != UNKNOWN)
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold that models may not learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
