@@ -26,13 +26,13 @@ def quote_edges(history: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` holds both directions of every edge; ``nodes`` has column ``node``.
     """
     labels = materialize(nodes.select("node", F.col("node").alias("label")), "labels")
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -50,10 +50,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+            return labels
 
 
 def quote_pair_components(history: DataFrame) -> DataFrame:
@@ -64,6 +61,6 @@ def quote_pair_components(history: DataFrame) -> DataFrame:
         .where(F.col("node").isNotNull())
         .distinct()
     )
-    labels = connected_components(quote_edges(history), nodes)
+    labels = connected_components(materialize(quote_edges(history), "edges"), nodes)
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

@@ -158,20 +158,30 @@ def price_spikes(history: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
 
 
+EWMA_BLOCK = 1000
+
+
 def ewma_volatility(history: DataFrame, lam: float = 0.94, currency: str = "USD") -> DataFrame:
     """Exponentially weighted volatility of log returns per coin.
 
-    The recursion v_j = lam * v_(j-1) + (1 - lam) * r_j^2, started at v_1 = r_1^2,
-    unrolls to v_j = lam^j * sum_i c_i * lam^(-i) * r_i^2 with c_1 = 1 and
-    c_i = 1 - lam, i.e. a running sum in one window pass.  lam^(-i) stays finite
-    for series of up to ~11,000 returns at lam = 0.94 (a run per day for 30 years).
+    The recursion is v_j = lam * v_(j-1) + (1 - lam) * r_j^2, started at v_1 = r_1^2.
+    Series are cut into blocks of ``EWMA_BLOCK`` returns.  Within a block v is a running
+    sum with weights relative to the block's start, which stay finite; the last value
+    of each block is then carried through the blocks behind it.
     """
     q = with_log_returns(history.where(F.col("Currency") == currency), ["Crypto"]).where(F.col("r").isNotNull())
-    w = Window.partitionBy("Crypto").orderBy("Timestamp")
-    j = F.row_number().over(w)
-    q = q.withColumn("_j", j)
-    coef = F.when(F.col("_j") == 1, F.lit(1.0)).otherwise(F.lit(1.0 - lam))
-    term = coef * F.exp(-F.col("_j") * F.lit(math.log(lam))) * F.col("r") * F.col("r")
-    running = F.sum(term).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    v = F.exp(F.col("_j") * F.lit(math.log(lam))) * running
-    return q.select("Crypto", "Timestamp", F.sqrt(v).alias("ewma_vol"))
+    j = F.row_number().over(Window.partitionBy("Crypto").orderBy("Timestamp")) - 1
+    q = q.withColumn("_j", j).withColumn("_b", F.floor(F.col("_j") / EWMA_BLOCK)).withColumn("_i", F.col("_j") % EWMA_BLOCK)
+    coef = F.when(F.col("_j") == 0, F.lit(1.0)).otherwise(F.lit(1.0 - lam))
+    term = coef * F.exp(-F.col("_i") * F.lit(math.log(lam))) * F.col("r") * F.col("r")
+    block = Window.partitionBy("Crypto", "_b").orderBy("Timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    own = q.select("Crypto", "Timestamp", "_b", "_i", (F.exp(F.col("_i") * F.lit(math.log(lam))) * F.sum(term).over(block)).alias("_v"))
+
+    ends = own.groupBy("Crypto", "_b").agg(F.max_by("_v", "_i").alias("_end"))
+    ends = ends.groupBy("Crypto").agg(F.array_sort(F.collect_list(F.struct("_b", "_end"))).alias("_ends"))
+    carried = F.aggregate(
+        "_ends", F.array(F.lit(0.0)), lambda done, e: F.concat(done, F.array(e["_end"] + F.element_at(done, -1) * F.lit(lam**EWMA_BLOCK)))
+    )
+    before = ends.select("Crypto", F.posexplode(carried).alias("_b", "_before"))
+    v = F.col("_v") + F.exp((F.col("_i") + 1) * F.lit(math.log(lam))) * F.col("_before")
+    return own.join(before, ["Crypto", "_b"]).select("Crypto", "Timestamp", F.sqrt(v).alias("ewma_vol"))
