@@ -196,20 +196,19 @@ def late_landings(catalog: DataFrame, quotes: DataFrame, late_after_s: int = 360
 def run_completeness(quote_responses: DataFrame) -> DataFrame:
     """Per run: responses, batches, accepted and failed batches, replayed copies.
 
-    Copies are found by a 64-bit hash and the length of the body, so bodies are
-    compared without being shuffled.
+    Copies are found by the SHA-256 checksum of the body, so bodies are compared
+    without being shuffled.
     """
     c = quote_responses.select(
         "run_ts",
         "batch_id",
         R.reject_reason(R.QUOTE_ROOT).alias("reason"),
-        F.xxhash64("body").alias("_h"),
-        F.length("body").alias("_l"),
+        F.sha2("body", 256).alias("_h"),
     )
     per_batch = c.groupBy("run_ts", "batch_id").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("reason").isNull()).alias("ok"),
-        F.count_distinct(F.col("_h"), F.col("_l")).alias("bodies"),
+        F.count_distinct(F.col("_h")).alias("bodies"),
     )
     return per_batch.groupBy("run_ts").agg(
         F.sum("n").cast("bigint").alias("responses"),

@@ -32,19 +32,28 @@ def root_text(root_field: str) -> Column:
     return F.get_json_object(F.col("body"), f"$.{root_field}")
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_document(body: Column) -> Column:
+    """Whether a text is exactly one valid JSON document.
+
+    The parser ignores text behind a complete document, so the body is parsed as the
+    only element of an array and as the only value of an object: no text closes both early.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT)
+    named = F.from_json(F.concat(F.lit('{"d":'), body, F.lit("}")), "map<string,string>", STRICT)
+    return F.coalesce((F.size(listed) == 1) & (F.size(named) == 1), F.lit(False))
+
+
 def reject_reason(root_field: str) -> Column:
     """The first validation rule a response breaks, or null when it is accepted."""
     body = F.col("body")
     root_keys = F.json_object_keys(body)
-    # A body that is an object must also end with its closing brace; this catches
-    # text after a complete document, which the JSON functions ignore.
-    ends_closed = F.regexp_like(body, F.lit(r"\}\s*$"))
     data_keys = F.json_object_keys(root_text(root_field))
     return (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("status"))
-        .when(body.isNull(), F.lit("malformed"))
-        .when(root_keys.isNotNull() & ~ends_closed, F.lit("malformed"))
-        .when(root_keys.isNull() & F.get_json_object(body, "$").isNull(), F.lit("malformed"))
+        .when(~one_document(body), F.lit("malformed"))
         .when(root_keys.isNull() | data_keys.isNull(), F.lit("missing_root"))
         .when(F.size(data_keys) != F.size(F.array_distinct(data_keys)), F.lit("duplicate_key"))
     )
@@ -147,10 +156,10 @@ def latest_run_per(pages: DataFrame, period: Column) -> DataFrame:
 
 def _per_entry(text: Column, value_type: T.DataType) -> Column:
     """Parse a JSON object entry by entry: a malformed entry becomes null alone."""
-    raw = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    raw = F.from_json(text, T.MapType(T.StringType(), T.StringType()), STRICT)
     if isinstance(value_type, T.MapType):
         return F.transform_values(raw, lambda _k, v: _per_entry(v, value_type.valueType))
-    return F.transform_values(raw, lambda _k, v: F.from_json(v, value_type))
+    return F.transform_values(raw, lambda _k, v: F.from_json(v, value_type, STRICT))
 
 
 def parse_root(value_type: T.DataType, expected_entries: Column | None = None) -> Column:
@@ -163,6 +172,6 @@ def parse_root(value_type: T.DataType, expected_entries: Column | None = None) -
     instead and only the odd entries come out empty.
     """
     map_type = T.MapType(T.StringType(), value_type)
-    whole = F.from_json(F.col("root_json"), map_type)
+    whole = F.from_json(F.col("root_json"), map_type, STRICT)
     expected = expected_entries if expected_entries is not None else F.size(F.json_object_keys(F.col("root_json")))
     return F.when(F.size(whole) == expected, whole).otherwise(_per_entry(F.col("root_json"), value_type))
