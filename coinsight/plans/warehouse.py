@@ -10,7 +10,7 @@ Table layout under the root:
 ============== ======================= =========================================
 table          partitioned by          write
 ============== ======================= =========================================
-quarantine     endpoint                replace the endpoints present
+quarantine     endpoint, run_date      replace the days present
 dim_names      run_month               replace the months present
 dim_top        run_date                replace the days present
 legacy_history run_date                replace the days present
@@ -124,7 +124,7 @@ def quarantine(spark: SparkSession, wh: Warehouse, responses: DataFrame, endpoin
     """Store the rejected responses of one endpoint; return the stored rejects."""
     root = R.CATALOG_ROOT if endpoint == "catalog" else R.QUOTE_ROOT
     rejects = R.rejected(responses, root, endpoint).select(*QUARANTINE.fieldNames())
-    sinks.replace_partitions(rejects, wh.path("quarantine"), "endpoint")
+    sinks.replace_partitions(rejects.withColumn("run_date", F.to_date("run_ts")), wh.path("quarantine"), "endpoint", "run_date")
     return rejects
 
 
@@ -132,7 +132,7 @@ def quarantine_both(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quot
     """Store the rejects of both endpoints in one write; return them."""
     rejects = R.rejected(catalog, R.CATALOG_ROOT, "catalog").unionByName(R.rejected(quotes, R.QUOTE_ROOT, "quotes"))
     rejects = rejects.select(*QUARANTINE.fieldNames())
-    sinks.replace_partitions(rejects, wh.path("quarantine"), "endpoint")
+    sinks.replace_partitions(rejects.withColumn("run_date", F.to_date("run_ts")), wh.path("quarantine"), "endpoint", "run_date")
     return rejects
 
 

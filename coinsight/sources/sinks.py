@@ -1,10 +1,10 @@
 """Writers for the warehouse tables and the read-back check.
 
 Partitioned tables are written with dynamic partition overwrite: a write
-replaces exactly the partitions present in the DataFrame and keeps the others,
+replaces the partitions present in the DataFrame and keeps the others,
 so rebuilding a date is idempotent and a backfill equals daily builds.  Rows are
-hash-partitioned by the partition column first, so each partition value is
-written by one task (one file per value, not one per task and value).
+rebalanced by the partition column first, so a small partition value is written by
+one task as one file, and a large one by several.
 """
 
 from __future__ import annotations
@@ -15,18 +15,26 @@ from pyspark.sql import types as T
 
 
 def _by_partition(df: DataFrame, partition_cols) -> DataFrame:
-    """Hash-partition rows by the output partition columns before a write.
+    """Bring the rows of each output partition together before a write.
 
-    An explicit partition count keeps adaptive execution from coalescing the
-    shuffle into a few tasks: every task then writes only its own share of the
-    partition values (one file per value), in parallel.
+    A rebalance lets adaptive execution split a partition value that is larger
+    than the advisory size over several tasks, and join small ones into one task
+    each per core.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *partition_cols)
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replace the partitions present in ``df`` and keep every other partition."""
+def replace_partitions(df: DataFrame, path: str, *partition_cols: str, dates: list | None = None) -> None:
+    """Replace the partitions present in ``df`` and keep every other partition.
+
+    ``dates`` names values of the first partition column to replace even where ``df``
+    has no row for them: each gets a row of nulls, so an emptied date loses its old
+    rows.  Read such tables with :func:`drop_markers`.
+    """
+    if dates:
+        columns = [F.col("_date").cast(f.dataType).alias(f.name) if f.name == partition_cols[0] else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema]
+        marks = df.sparkSession.createDataFrame([(d,) for d in dates], "_date date").select(*columns)
+        df = df.unionByName(marks)
     (
         _by_partition(df, partition_cols)
         .write.mode("overwrite")
@@ -36,6 +44,11 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
+def drop_markers(df: DataFrame, filled: str) -> DataFrame:
+    """The rows of a table without the markers of emptied dates; real rows have ``filled``."""
+    return df.where(F.col(filled).isNotNull())
+
+
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Write ``df`` once as Parquet under the shared storage root and read it back.
 
