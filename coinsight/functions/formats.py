@@ -83,16 +83,3 @@ def scientific_notation(values: Column) -> Column:
         return batch.map(lambda v: None if v is None or math.isnan(v) else f"{v:e}").astype(object)
 
     return F.pandas_udf(format_scientific, T.StringType())(values)
-
-
-def clean_column_name(name: str) -> str:
-    """Strip outer white space, turn spaces into ``_`` and drop ``!`` and ``#``."""
-    return name.strip().replace(" ", "_").replace("!", "").replace("#", "")
-
-
-def sanitize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`clean_column_name`; two equal results raise."""
-    names = [clean_column_name(c) for c in df.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"column names collide after cleaning: {names}")
-    return df.toDF(*names)

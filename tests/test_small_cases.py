@@ -11,7 +11,6 @@ import json
 import pytest
 
 from coinsight import schemas
-from coinsight.functions.formats import clean_column_name, sanitize_columns
 from coinsight.operators import catalog as C
 from coinsight.operators import quotes as Q
 from coinsight.operators import series as S
@@ -134,19 +133,6 @@ def test_retries_pick_latest_landed_accepted(spark):
     assert [e.data_key for e in C.entries(df).collect()] == ["NEW"]
 
 
-def test_column_names():
-    assert clean_column_name(" Market Cap ") == "Market_Cap"
-    assert clean_column_name("Price!") == "Price"
-    assert clean_column_name("# of coins") == "_of_coins"
-    assert clean_column_name("a  b") == "a__b"
-
-
-def test_colliding_column_names_raise(spark):
-    df = spark.createDataFrame([(1, 2)], "`a b` int, a_b int")
-    with pytest.raises(ValueError):
-        sanitize_columns(df)
-
-
 def _history(spark, points):
     rows = [
         ("ABC", "USD", price, None, ts, str(int(ts[8:10])), "Jan", 2025)
