@@ -70,7 +70,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without byte strings that stand earlier in the corpus."""
-    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents"), with_text=False)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

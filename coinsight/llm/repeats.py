@@ -29,7 +29,7 @@ from coinsight.llm.scratch import Scratch, documents
 LENGTH = 100
 GRAM = 24
 SUFFIXES_A_TASK = 200_000
-RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
+RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +77,7 @@ def _front_coded(parts: int):
             data, offsets = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
             wanted = batch.column("grams")
-            for a, b in slices(offsets, 16 << 20):
+            for a, b in slices(offsets, 3 << 20):
                 known = np.unique(wanted.slice(a, b - a).flatten().to_numpy().view(np.uint64))
                 found = []
                 for c, d in slices(offsets[a : b + 1]):
@@ -90,7 +90,7 @@ def _front_coded(parts: int):
                     continue
                 owner = np.searchsorted(offsets, anchor, side="right") - 1
                 size = np.minimum(LENGTH, offsets[owner + 1] - anchor)
-                spots = anchor[:, None] + np.arange(LENGTH)
+                spots = anchor.astype(np.int32)[:, None] + np.arange(LENGTH, dtype=np.int32)
                 text = np.where(np.arange(LENGTH) < size[:, None], data[np.minimum(spots, len(data) - 1)], 0).astype(np.uint8)
                 part = (gram % np.uint64(parts)).astype(np.int64)
                 order = np.lexsort((np.argsort(np.argsort(text.view(f"S{LENGTH}").ravel(), kind="stable")), part))
@@ -247,34 +247,39 @@ def _suffixes(shared: bytes, tails: bytes, sizes: np.ndarray) -> np.ndarray:
     return np.where(columns < sizes[:, None], text[source, columns], 0).astype(np.uint8)
 
 
-def _cut(batches):
+def _cut(with_text: bool):
     """Take the marked spans out of every text."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
-        rows = []
-        for i, (doc_id, copied, spans) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copied", "spans")))):
-            text = data[offsets[i] : offsets[i + 1]]
-            marks = np.zeros(len(text) + 1, dtype=np.int64)
-            if copied and len(text) >= LENGTH:
-                marks[[0, -1]] = 1, -1
-            elif spans:
-                edges = np.array([(s["start"], s["end"]) for s in spans])
-                np.add.at(marks, edges[:, 0], 1)
-                np.add.at(marks, edges[:, 1], -1)
-            gone = np.cumsum(marks)[:-1] > 0
-            kept = text[~gone].tobytes()
-            n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
-            rows.append((doc_id, len(text), len(text) - len(kept), n_spans, hashlib.sha256(kept).hexdigest(), kept))
-        if rows:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][: 5 + with_text]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+
+    def cut(batches):
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            for a, b in slices(offsets, 4 << 20):
+                part, rows = batch.slice(a, b - a), []
+                for i, (doc_id, copied, spans) in enumerate(zip(*(part.column(c).to_pylist() for c in ("doc_id", "copied", "spans"))), a):
+                    text = data[offsets[i] : offsets[i + 1]]
+                    marks = np.zeros(len(text) + 1, dtype=np.int32)
+                    if copied and len(text) >= LENGTH:
+                        marks[[0, -1]] = 1, -1
+                    elif spans:
+                        edges = np.array([(s["start"], s["end"]) for s in spans])
+                        np.add.at(marks, edges[:, 0], 1)
+                        np.add.at(marks, edges[:, 1], -1)
+                    gone = np.cumsum(marks)[:-1] > 0
+                    kept = text[~gone].tobytes()
+                    n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
+                    rows.append((doc_id, len(text), len(text) - len(kept), n_spans, hashlib.sha256(kept).hexdigest(), kept)[: len(names)])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    return cut
+
+
+def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """Every text without the bytes of 100-byte strings that start earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier start.  Returns
-    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and ``kept`` (the
+    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and, if asked for, ``kept`` (the
     remaining bytes; a cut may fall inside a character).  Null texts are empty.  ``doc_id``
     names a text: repeated rows get the same result.  Rows without a ``doc_id`` stay whole
     and are not compared.
@@ -297,4 +302,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = runs.groupBy("part").applyInArrow(_merge, "doc_id bigint, start bigint, end bigint")
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marks = scratch.store(spans.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"), F.lit(True).alias("copied"))), "spans")
-    return texts.join(marks, "doc_id", "left").select("doc_id", "text", "copied", "spans").mapInArrow(_cut, RESULT_SCHEMA)
+    return texts.join(marks, "doc_id", "left").select("doc_id", "text", "copied", "spans").mapInArrow(_cut(with_text), RESULT_SCHEMA + ", kept binary" * with_text)
