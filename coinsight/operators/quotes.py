@@ -217,3 +217,28 @@ def run_completeness(quote_responses: DataFrame) -> DataFrame:
         F.count_if(F.col("ok") == 0).alias("failed_batches"),
         (F.sum("n") - F.sum("bodies")).cast("bigint").alias("duplicates"),
     )
+
+
+def refetch_list(catalog_responses: DataFrame, quote_responses: DataFrame) -> DataFrame:
+    """Pages and batches that have responses but no accepted one: the list to fetch again.
+
+    ``attempts`` counts all responses, replayed copies included; the last reason is
+    that of the response that landed last, then of the highest id.
+    """
+
+    def missing(responses: DataFrame, root: str, endpoint: str) -> DataFrame:
+        last = F.struct("landed_at", "response_id")
+        return (
+            R.classify(responses, root)
+            .groupBy("run_ts", "batch_id")
+            .agg(
+                F.count("*").alias("attempts"),
+                F.count_if(F.col("reason").isNull()).alias("_accepted"),
+                F.max_by("reason", last).alias("last_reason"),
+                F.max("landed_at").alias("last_landed_at"),
+            )
+            .where(F.col("_accepted") == 0)
+            .select(F.lit(endpoint).alias("endpoint"), "run_ts", "batch_id", "attempts", "last_reason", "last_landed_at")
+        )
+
+    return missing(catalog_responses, R.CATALOG_ROOT, "catalog").unionByName(missing(quote_responses, R.QUOTE_ROOT, "quotes"))

@@ -115,3 +115,10 @@ def test_a_second_load_keeps_earlier_rejects(spark):
         W.quarantine(spark, wh, responses(spark, [(i, RUN + dt.timedelta(days=i), 0, 500, "")]), "quotes")
     stored = W.read(spark, wh.path("quarantine"), W.QUARANTINE)
     assert sorted(r.response_id for r in stored.collect()) == [0, 1]
+
+
+def test_only_batches_without_an_accepted_response_are_fetched_again(spark):
+    later = RUN + dt.timedelta(hours=1)
+    catalog = responses(spark, [(1, RUN, 0, 500, ""), (2, RUN, 0, 200, "{", later), (3, RUN, 1, 500, "", later), (4, RUN, 1, 200, CATALOG_BODY)])
+    got = Q.refetch_list(catalog, responses(spark, [(5, RUN, 7, 200, "{}")])).orderBy("endpoint").collect()
+    assert [tuple(r) for r in got] == [("catalog", RUN, 0, 2, "malformed", later), ("quotes", RUN, 7, 1, "missing_root", RUN + dt.timedelta(minutes=1))]
