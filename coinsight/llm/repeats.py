@@ -11,6 +11,9 @@ sorted, and only those whose first gram occurs in another place.
 * Suffixes that share their first gram come out together; there the strings around
   them are compared, and all but the earliest of equal strings are marked.
 
+A gram in a crowd of places would give one task too many suffixes.  Its strings
+are hashed instead, and a partly pre-aggregated count finds the earliest place of each.
+
 Exact copies of a text are found by checksum and removed whole.
 """
 
@@ -28,7 +31,9 @@ from coinsight.llm.scratch import Scratch, documents
 
 LENGTH = 100
 GRAM = 24
-SUFFIXES_A_TASK = 200_000
+SUFFIXES_A_TASK = 100_000
+CROWD = 5_000
+PIECE = 1 << 20
 RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
@@ -37,6 +42,13 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     size = len(data) - LENGTH + 1
     if size <= 0:
         return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
+    if size > 2 * PIECE:
+        found = []
+        for at in range(0, size, PIECE):
+            piece = data[at : at + PIECE + LENGTH - 1]
+            *places, gram = anchors(piece, np.clip(offsets - at, 0, len(piece)))
+            found.append((*(x + at for x in places), gram))
+        return tuple(np.concatenate(x) for x in zip(*found))
     place = np.arange(len(data) - GRAM + 1)
     grams = span_hash(prefix_hash(data), place, place + GRAM)
     low = (grams & np.uint64(0xFFFFFFFF00000000)) | place.astype(np.uint64)
@@ -64,11 +76,39 @@ def _grams(batches):
             _, at, count = np.unique(both, return_index=True, return_counts=True)
             rows = pa.array(owner[at])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram[at].view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(count > 1)],
-                ["gram", "doc_id", "text_hash", "within"],
+                [pa.array(gram[at].view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(count)],
+                ["gram", "doc_id", "text_hash", "places"],
             )
 
 
+def _starts(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every string start of the runs, and the number of its run."""
+    count = last - first + 1
+    owner = np.repeat(np.arange(len(first)), count)
+    return first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count), owner
+
+
+def _crowded_strings(batches):
+    """Hash and earliest place of the strings around crowded grams, once per slice of texts."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("text"))
+        ids = batch.column("doc_id").to_numpy()
+        for a, b in slices(offsets):
+            part = data[offsets[a] : offsets[b]]
+            _, first, last, gram = anchors(part, offsets[a : b + 1] - offsets[a])
+            keep = np.isin(gram, batch.column("crowded").slice(a, b - a).flatten().to_numpy().view(np.uint64))
+            start, run = _starts(first[keep], last[keep])
+            string, gram = span_hash(prefix_hash(part), start, start + LENGTH), gram[keep][run]
+            owner = np.searchsorted(offsets, start + offsets[a], side="right") - 1
+            start = start + offsets[a] - offsets[owner]
+            order = np.lexsort((start, ids[owner], string, gram))
+            string, gram = string[order], gram[order]
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = (string[1:] != string[:-1]) | (gram[1:] != gram[:-1])
+            at = order[new]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram[new].view(np.int64), string[new].view(np.int64), ids[owner[at]], start[at])], ["gram", "string", "doc_id", "start"])
+
+
 def _front_coded(parts: int):
     """Sorted, front-coded runs of the suffixes at repeated anchors, one row for each target partition."""
 
@@ -77,7 +117,7 @@ def _front_coded(parts: int):
             data, offsets = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
             wanted = batch.column("grams")
-            for a, b in slices(offsets, 3 << 20):
+            for a, b in slices(offsets, 2 << 20):
                 known = np.unique(wanted.slice(a, b - a).flatten().to_numpy().view(np.uint64))
                 found = []
                 for c, d in slices(offsets[a : b + 1]):
@@ -91,7 +131,9 @@ def _front_coded(parts: int):
                 owner = np.searchsorted(offsets, anchor, side="right") - 1
                 size = np.minimum(LENGTH, offsets[owner + 1] - anchor)
                 spots = anchor.astype(np.int32)[:, None] + np.arange(LENGTH, dtype=np.int32)
-                text = np.where(np.arange(LENGTH) < size[:, None], data[np.minimum(spots, len(data) - 1)], 0).astype(np.uint8)
+                text = data[np.minimum(spots, len(data) - 1, out=spots)]
+                del spots
+                text[np.arange(LENGTH) >= size[:, None]] = 0
                 part = (gram % np.uint64(parts)).astype(np.int64)
                 order = np.lexsort((np.argsort(np.argsort(text.view(f"S{LENGTH}").ravel(), kind="stable")), part))
                 meta = np.stack([ids[owner], anchor - offsets[owner], anchor - first, last - first, size], axis=1)[order]
@@ -180,10 +222,8 @@ def _repeated(context: np.ndarray, begin: np.ndarray, meta: np.ndarray) -> tuple
     """Document, start and end of the spans whose strings stand earlier among these suffixes."""
     order = np.lexsort((meta[:, 1], meta[:, 0]))
     meta, begin = meta[order], begin[order]
-    count = meta[:, 3] + 1
-    owner = np.repeat(np.arange(len(meta)), count)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    start = begin[owner] + step
+    start, owner = _starts(begin, begin + meta[:, 3])
+    step = start - begin[owner]
     strings = span_hash(prefix_hash(context), start, start + LENGTH)
     place = meta[owner, 1] - meta[owner, 2] + step
     sort = np.argsort(strings, kind="stable")
@@ -219,7 +259,7 @@ def _merge(table: pa.Table) -> pa.Table:
     groups = np.flatnonzero(np.array([*prefixes, 0]) < GRAM)
     found, begin = [], 0
     while begin < len(row):
-        end = int(groups[min(np.searchsorted(groups, begin + 20_000), len(groups) - 1)])
+        end = int(groups[min(np.searchsorted(groups, begin + CROWD), len(groups) - 1)])
         rows = row[begin:end]
         part = meta[rows]
         size = part[:, 2] + part[:, 4]
@@ -248,7 +288,7 @@ def _suffixes(shared: bytes, tails: bytes, sizes: np.ndarray) -> np.ndarray:
 
 
 def _cut(with_text: bool):
-    """Take the marked spans out of every text."""
+    """Take the marked spans out of every text, and the strings around crowded grams but for their earliest places."""
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][: 5 + with_text]
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
 
@@ -257,15 +297,26 @@ def _cut(with_text: bool):
             data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets, 4 << 20):
                 part, rows = batch.slice(a, b - a), []
+                crowded, earliest = part.column("crowded"), part.column("earliest")
                 for i, (doc_id, copied, spans) in enumerate(zip(*(part.column(c).to_pylist() for c in ("doc_id", "copied", "spans"))), a):
                     text = data[offsets[i] : offsets[i + 1]]
                     marks = np.zeros(len(text) + 1, dtype=np.int32)
                     if copied and len(text) >= LENGTH:
                         marks[[0, -1]] = 1, -1
-                    elif spans:
-                        edges = np.array([(s["start"], s["end"]) for s in spans])
+                    elif spans or crowded[i - a].is_valid:
+                        edges = np.array([(s["start"], s["end"]) for s in spans or ()], dtype=np.int64).reshape(-1, 2)
                         np.add.at(marks, edges[:, 0], 1)
                         np.add.at(marks, edges[:, 1], -1)
+                        if crowded[i - a].is_valid and len(crowded[i - a]):
+                            _, first, last, gram = anchors(text, np.array([0, len(text)]))
+                            keep = np.isin(gram, crowded[i - a].values.to_numpy().view(np.uint64))
+                            later = np.zeros(len(text) + 1, dtype=bool)
+                            later[_starts(first[keep], last[keep])[0]] = True
+                            if earliest[i - a].is_valid:
+                                later[earliest[i - a].values.to_numpy()] = False
+                            start = np.flatnonzero(later)
+                            marks[start] += 1
+                            marks[start + LENGTH] -= 1
                     gone = np.cumsum(marks)[:-1] > 0
                     kept = text[~gone].tobytes()
                     n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
@@ -275,14 +326,14 @@ def _cut(with_text: bool):
     return cut
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, with_text: bool = True, crowd: int = CROWD) -> DataFrame:
     """Every text without the bytes of 100-byte strings that start earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier start.  Returns
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and, if asked for, ``kept`` (the
     remaining bytes; a cut may fall inside a character).  Null texts are empty.  ``doc_id``
     names a text: repeated rows get the same result.  Rows without a ``doc_id`` stay whole
-    and are not compared.
+    and are not compared.  Grams in more than ``crowd`` places are handled by hashes.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "repeats")
     texts = documents(docs)
@@ -291,15 +342,27 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     first = sums.groupBy("sum").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     copies = scratch.store(sums.join(first, "sum").where("doc_id > first_id").select("doc_id").distinct(), "copies")
 
-    grams = hashed.mapInArrow(_grams, "gram bigint, doc_id bigint, text_hash bigint, within boolean")
-    often = grams.groupBy("gram").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.max("within").alias("within")).where("a <> b or within").select("gram")
-    repeated = grams.select("gram", "doc_id").join(often, "gram").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
+    grams = hashed.mapInArrow(_grams, "gram bigint, doc_id bigint, text_hash bigint, places bigint")
+    often = grams.groupBy("gram").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.max("places").alias("most"), F.sum("places").alias("places"))
+    often = often.where("a <> b or most > 1").select("gram", (F.col("places") > crowd).alias("crowd"))
+    repeated = grams.select("gram", "doc_id").join(often, "gram").groupBy("doc_id")
+    repeated = repeated.agg(F.collect_set(F.expr("if(crowd, null, gram)")).alias("grams"), F.collect_set(F.expr("if(crowd, gram, null)")).alias("crowded"))
     repeated = scratch.store(repeated.join(copies, "doc_id", "left_anti"), "grams")
 
     suffixes = repeated.agg(F.sum(F.size("grams"))).first()[0] or 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) + suffixes // SUFFIXES_A_TASK
-    runs = texts.join(repeated, "doc_id").mapInArrow(_front_coded(parts), "part bigint, shared binary, tails binary, before binary, meta binary")
+    runs = texts.join(repeated.where(F.size("grams") > 0), "doc_id").select("doc_id", "text", "grams")
+    runs = runs.mapInArrow(_front_coded(parts), "part bigint, shared binary, tails binary, before binary, meta binary")
     spans = runs.groupBy("part").applyInArrow(_merge, "doc_id bigint, start bigint, end bigint")
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marks = scratch.store(spans.withColumn("copied", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"), F.lit(True).alias("copied"))), "spans")
-    return texts.join(marks, "doc_id", "left").select("doc_id", "text", "copied", "spans").mapInArrow(_cut(with_text), RESULT_SCHEMA + ", kept binary" * with_text)
+    spans = spans.select("doc_id", F.struct("start", "end").alias("span"))
+
+    crowded = repeated.where(F.size("crowded") > 0).select("doc_id", "crowded")
+    strings = texts.join(crowded, "doc_id").mapInArrow(_crowded_strings, "gram bigint, string bigint, doc_id bigint, start bigint")
+    earliest = strings.groupBy("gram", "string").agg(F.min(F.struct("doc_id", "start")).alias("place")).select("place.doc_id", F.col("place.start").alias("place"))
+
+    marks = spans.unionByName(earliest, True).unionByName(crowded, True).unionByName(copies.withColumn("copied", F.lit(True)), True)
+    marks = marks.groupBy("doc_id").agg(
+        F.collect_list("span").alias("spans"), F.collect_list("place").alias("earliest"), F.first("crowded", True).alias("crowded"), F.max("copied").alias("copied")
+    )
+    marks = scratch.store(marks, "marks")
+    return texts.join(marks, "doc_id", "left").select("doc_id", "text", *marks.columns[1:]).mapInArrow(_cut(with_text), RESULT_SCHEMA + ", kept binary" * with_text)
