@@ -131,6 +131,25 @@ def build_daily_fact(quotes: DataFrame, top: DataFrame, now=None, include_price:
     return joined.select(*cols)
 
 
+def ranked_with_changes(quotes: DataFrame, top: DataFrame, changes: DataFrame) -> DataFrame:
+    """Snapshot quotes with coin names, price changes and their rank by market cap.
+
+    A quote finds its changes by all its values; equal quotes are numbered, so each gets one row's.
+    """
+    same = ["Crypto", "Currency", "Timestamp", "Price", "Market_Cap"]
+    names = [name for name, _ in schemas.CHANGE_COLUMNS]
+    # A null can't be joined on; a struct as text keeps null apart from every value.
+    key = F.to_json(F.struct(*same))
+    found = changes.select(key.alias("_quote"), *names)
+    found = found.withColumn("_copy", F.row_number().over(Window.partitionBy("_quote").orderBy(*names)))
+    quotes = quotes.withColumn("_quote", key).withColumn("_copy", F.row_number().over(Window.partitionBy("_quote").orderBy("run_date")))
+    dim = top.select("run_date", F.col("Symbol").alias("Crypto"), F.col("FullName").alias("Crypto_Name"), F.col("ScientificNotation_TotalCoinsMined").alias("TotalCoinsMined"))
+    rows = quotes.join(found, ["_quote", "_copy"], "left").join(dim, ["run_date", "Crypto"], "left")
+    columns = ["Crypto", "Crypto_Name", "Currency", "Price", "Market_Cap", "TotalCoinsMined", *names]
+    order = Window.partitionBy("run_date").orderBy("Market_Cap", "Crypto", "Currency", *[c for c in columns if c not in ("Market_Cap", "Crypto", "Currency")])
+    return rows.select("run_date", F.row_number().over(order).alias("SNo"), *columns)
+
+
 def quote_freshness(quote_responses: DataFrame) -> DataFrame:
     """Age of each run's quotes at request time, from the last-update field."""
     e = quote_entries(quote_responses)

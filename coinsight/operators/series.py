@@ -26,12 +26,12 @@ def _by_series(*order: str) -> Window:
 def build_price_changes(history: DataFrame, horizons=schemas.CHANGE_COLUMNS) -> DataFrame:
     """Price minus the price n rows earlier in the series, for each horizon.
 
-    Rows are ordered by (Date_column, Timestamp); copies tie and are identical, so
-    the result does not depend on their order.  All horizons share one window
+    Rows are ordered by (Date_column, Timestamp, Price, Market_Cap), nulls first; what
+    still ties is identical, so the result does not depend on its order.  All horizons share one window
     specification and so plan as one sort and one Window operator.
     """
     h = history.select(*schemas.HISTORY_COLUMNS).withColumn("Date_column", text_to_date(F.col("Timestamp")))
-    w = _by_series("Date_column", "Timestamp")
+    w = _by_series("Date_column", "Timestamp", "Price", "Market_Cap")
     return h.withColumns({name: F.col("Price") - F.lag("Price", n).over(w) for name, n in horizons})
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,10 +152,11 @@ def load_dim_top(spark: SparkSession, wh: Warehouse, catalog: DataFrame, k: int
     return sinks.store_partitions(top, wh.path("dim_top"), "run_date")
 
 
-def load_quote_history(spark: SparkSession, wh: Warehouse, quotes: DataFrame, top: DataFrame) -> DataFrame:
+def load_quote_history(spark: SparkSession, wh: Warehouse, quotes: DataFrame, top: DataFrame, quarantined: bool = False) -> DataFrame:
     """Flatten quote batches for each day's top coins and replace those days."""
     quotes = validated(quotes, "quotes")
-    quarantine(spark, wh, quotes, "quotes")
+    if not quarantined:
+        quarantine(spark, wh, quotes, "quotes")
     rows = Q.build_quote_history(quotes, top)
     return sinks.store_partitions(rows, wh.path("quotes_history"), "run_date")
 
@@ -207,15 +208,85 @@ def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFra
     return changes.select(*CHANGE_ORDER)
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, root: str, now=None) -> dict[str, DataFrame]:
+def refresh_changes_from(spark: SparkSession, history_paths: list[str], changes_path: str, since) -> DataFrame:
+    """Rewrite the change table for dates from ``since`` on, from the stored history.
+
+    The history is the union of the stored tables in ``history_paths`` (all
+    partitioned by run_date).  Rows before ``since`` matter only as the last 365
+    rows of each series; a row_number filter keeps at most that many per series
+    and task before the shuffle (WindowGroupLimit).  Dates before ``since`` are
+    not rewritten.
+    """
+    longest = max(n for _, n in schemas.CHANGE_COLUMNS)
+    history = sinks.read_partitioned(spark, history_paths[0], schemas.HISTORY)
+    for path in history_paths[1:]:
+        history = history.unionByName(sinks.read_partitioned(spark, path, schemas.HISTORY))
+    start = F.lit(since).cast("date")
+    newest_first = Window.partitionBy("Crypto", "Currency").orderBy(*[F.col(c).desc() for c in ("run_date", "Timestamp", "Price", "Market_Cap")])
+    before = (
+        history.where(F.col("run_date") < start)
+        .withColumn("_back", F.row_number().over(newest_first))
+        .where(F.col("_back") <= longest)
+        .drop("_back")
+    )
+    rows = before.unionByName(history.where(F.col("run_date") >= start))
+    changes = build_price_changes(rows).where(F.col("Date_column") >= start)
+    sinks.replace_partitions(changes, changes_path, "Date_column")
+    return read(spark, changes_path, CHANGES, CHANGE_ORDER)
+
+
+def load_days(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quotes: DataFrame, now=None) -> DataFrame:
+    """Load the responses of some days into an existing warehouse.
+
+    ``catalog`` and ``quotes`` hold all responses of these days.  Only the days' own
+    partitions are written, apart from price changes, which are brought up to date from
+    the earliest of the days on, and the daily table, which gets the latest stored day.
+    Returns the days' ranked coins with their price changes.
+    """
+    catalog, quotes = validated(catalog, "catalog"), validated(quotes, "quotes")
+    quarantine_both(spark, wh, catalog, quotes)
+    # A month's names come from its latest run, which may be stored already.
+    stored = read(spark, wh.path("dim_names"), DIM_NAMES).groupBy("run_month").agg(F.max("Timestamp").alias("_stored"))
+    names = C.build_dim_names(catalog).join(stored, "run_month", "left").where("_stored is null or Timestamp >= _stored")
+    sinks.store_partitions(names.select(*DIM_NAMES.fieldNames()), wh.path("dim_names"), "run_month")
+    top = load_dim_top(spark, wh, catalog, quarantined=True)
+    rows = load_quote_history(spark, wh, quotes, top, quarantined=True)
+    snapshots = load_snapshots(spark, wh, rows)
+    latest = read(spark, wh.path("quotes_daily"), schemas.HISTORY).agg(F.max("run_date")).first()[0]
+    stored = sinks.read_snapshot(spark, wh.path("quotes_daily"), schemas.HISTORY, latest)
+    load_daily_fact(spark, wh, stored, sinks.read_snapshot(spark, wh.path("dim_top"), DIM_TOP, latest), now=now)
+    since = rows.agg(F.min("run_date")).first()[0]
+    changes = read(spark, wh.path("price_changes"), CHANGES, CHANGE_ORDER)
+    if since is not None:
+        changes = refresh_changes_from(spark, [wh.path("legacy_history"), wh.path("quotes_history")], wh.path("price_changes"), since)
+        changes = changes.where(F.col("Date_column") >= F.lit(since))
+    return Q.ranked_with_changes(snapshots, top, changes)
+
+
+def stored_day_report(spark: SparkSession, wh: Warehouse, run_date=None) -> DataFrame:
+    """A stored day's top coins with the quotes they got; the latest day by default.
+
+    Coins without a quote keep nulls.  Only the day's partitions are read.
+    """
+    if run_date is None:
+        run_date = read(spark, wh.path("dim_top"), DIM_TOP).agg(F.max("run_date")).first()[0]
+    top = sinks.read_snapshot(spark, wh.path("dim_top"), DIM_TOP, run_date)
+    quotes = sinks.read_snapshot(spark, wh.path("quotes_daily"), schemas.HISTORY, run_date)
+    quotes = quotes.select(F.col("Crypto").alias("Symbol"), "Price", "Market_Cap", "Timestamp")
+    return top.join(quotes, "Symbol", "left").select("run_date", *DIM_TOP.fieldNames()[:4], "Price", "Market_Cap", "Timestamp")
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str, root: str, now=None, before=None) -> dict[str, DataFrame]:
     """Build both dimensions, both quote tables, the daily fact and the changes.
 
     The legacy history and the quotes flattened from landed batches are stored
     apart, each replacing only its own dates; the change table covers both.
+    With ``before``, responses of runs from that date on are left for :func:`load_days`.
     """
     wh = Warehouse(root)
-    catalog = validated(tables.catalog_responses(spark, tables_dir), "catalog")
-    quotes = validated(tables.quote_responses(spark, tables_dir), "quotes")
+    wanted = F.lit(True) if before is None else F.col("run_ts") < F.lit(before).cast("date")
+    catalog = validated(tables.catalog_responses(spark, tables_dir).where(wanted), "catalog")
+    quotes = validated(tables.quote_responses(spark, tables_dir).where(wanted), "quotes")
     quarantine(spark, wh, catalog, "catalog")
     dim_names = load_dim_names(spark, wh, catalog, quarantined=True)
     top = load_dim_top(spark, wh, catalog, quarantined=True)

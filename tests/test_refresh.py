@@ -1,4 +1,4 @@
-"""The change table refreshed from a date on equals a full recomputation.
+"""Loads into an existing warehouse equal one full build.
 
 Quote rows below are made up for the test.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from coinsight.operators.series import build_price_changes
 from coinsight.plans import warehouse as W
-from coinsight.sources import sinks
-from coinsight.streaming.jobs import refresh_changes_from
+from coinsight.sources import sinks, tables
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 
 def _rows(spark, points):
@@ -47,6 +47,43 @@ def test_refresh_after_late_rows_equals_full_build(spark):
     loaded = _rows(spark, late)
     sinks.replace_partitions(loaded, wh.path("quotes_history"), "run_date")
     since = loaded.agg(F.min("run_date")).first()[0]
-    got = refresh_changes_from(spark, [wh.path("legacy_history"), wh.path("quotes_history")], wh.path("price_changes"), since)
+    got = W.refresh_changes_from(spark, [wh.path("legacy_history"), wh.path("quotes_history")], wh.path("price_changes"), since)
     full = build_price_changes(stored.unionByName(loaded)).select(*W.CHANGE_ORDER)
     assert_same_rows(got.collect(), got.columns, full.collect(), full.columns, label="refresh")
+
+
+def test_daily_loads_equal_one_full_build(spark):
+    folder, now = data_dir("sf0.001"), dt.datetime(2025, 2, 1)
+    catalog, quotes = tables.catalog_responses(spark, folder), tables.quote_responses(spark, folder)
+    days = [r[0] for r in quotes.select(F.to_date("run_ts").alias("day")).distinct().orderBy(F.desc("day")).limit(2).collect()][::-1]
+    full, daily = (W.Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(2))
+    built = W.build_warehouse(spark, folder, full.root, now=now)
+    W.build_warehouse(spark, folder, daily.root, now=now, before=days[0])
+    reports = []
+    for first, last in [(days[0], days[0]), (days[1], dt.date(9999, 1, 1)), (days[0], dt.date(9999, 1, 1))]:
+        loaded = F.to_date("run_ts").between(F.lit(first), F.lit(last))
+        report = W.load_days(spark, daily, catalog.where(loaded), quotes.where(loaded), now=now)
+        reports.append(report.collect())
+    stored = {
+        "dim_names": W.DIM_NAMES, "dim_top": W.DIM_TOP, "quarantine": W.QUARANTINE, "daily_fact": W.DAILY_FACT,
+        "quotes_history": W.schemas.HISTORY, "quotes_daily": W.schemas.HISTORY, "price_changes": W.CHANGES,
+    }
+    for name, schema in stored.items():
+        a, b = W.read(spark, daily.path(name), schema), W.read(spark, full.path(name), schema)
+        assert_same_rows(a.collect(), a.columns, b.collect(), b.columns, label=name)
+    assert_same_rows(reports[0] + reports[1], report.columns, reports[2], report.columns, label="report")
+    new = built["daily_fact"].where(F.col("run_date") >= F.lit(days[0])).select("run_date", "SNo", "Crypto", "Market_Cap")
+    assert_same_rows([r[:3] + (r.Market_Cap,) for r in reports[2]], new.columns, new.collect(), new.columns, label="ranks")
+    assert any(r.Price_Change_24Hours is not None for r in reports[2])
+
+
+def test_stored_day_shows_coins_without_quotes(spark):
+    wh = W.Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    day = dt.date(2024, 5, 3)
+    top = spark.createDataFrame([(1, "ABC", "Abc", "1", day), (2, "abc", "Other", "2", day), (3, None, "None", "3", day), (1, "ABC", "Abc", "1", dt.date(2024, 5, 2))], W.DIM_TOP)
+    sinks.replace_partitions(top, wh.path("dim_top"), "run_date")
+    quotes = _rows(spark, [("ABC", "USD", "2024-05-03 15:00:00", 5.0), ("ABC", "USD", "2024-05-03 15:00:00", 6.0), ("ABC", "USD", "2024-05-02 15:00:00", 7.0)])
+    sinks.replace_partitions(quotes, wh.path("quotes_daily"), "run_date")
+    got = [(r["rank"], r.Price) for r in W.stored_day_report(spark, wh).orderBy("rank", "Price").collect()]
+    assert got == [(1, 5.0), (1, 6.0), (2, None), (3, None)]
+    assert W.stored_day_report(spark, wh, dt.date(2020, 1, 1)).count() == 0
