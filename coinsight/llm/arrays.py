@@ -6,7 +6,7 @@ few vector operations and not a Python call per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,13 @@ def slices(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]
         first = last
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of ``text`` each; one longer text stays whole."""
+    for batch in batches:
+        for first, last in slices(text_bytes(batch.column(text))[1], size):
+            yield batch.slice(first, last - first)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and text number of every word; words never cross texts."""
     inside = np.zeros(len(data) + 2, dtype=bool)

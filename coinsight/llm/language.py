@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinsight.llm.arrays import IS_SPACE, LOWER, slices, text_bytes, words
+from coinsight.llm.arrays import IS_SPACE, LOWER, slices, small_batches, text_bytes, words
 
 BUCKETS = 1 << 16
 NOTHING = BUCKETS  # bucket of bytes that say nothing about the language
@@ -135,9 +135,12 @@ def predict(column: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array,
     """Main language, its share of the word bytes, and the language spans of every text."""
     data, offsets = text_bytes(column)
     parts, sizes, owners = [], [], []
+    known = np.zeros(len(column), dtype=bool)
     for a, b in slices(offsets) if model.languages else ():
-        part = data[offsets[a] : offsets[b]]
-        begin, end, owner = words(part, offsets[a : b + 1] - offsets[a])
+        part, borders = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+        letters = np.flatnonzero((part < 128) & _LETTER[part])
+        known[a:b] = np.diff(np.searchsorted(letters, borders)) > 0
+        begin, end, owner = words(part, borders)
         if len(begin):
             parts.append(word_scores(model, part, begin))
             sizes.append(end - begin)
@@ -151,8 +154,6 @@ def predict(column: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array,
         path = best_path(np.concatenate(parts), first)
     mass = np.zeros((n, max(1, len(model.languages))))
     np.add.at(mass, (owner, path), size)
-    letters = np.concatenate([[0], np.cumsum((data < 128) & _LETTER[data])])[offsets]
-    known = np.diff(letters) > 0
     for row in np.flatnonzero(~known & (np.diff(offsets) > 0)):
         known[row] = any(map(str.isalpha, column[int(row)].as_py()))
     known &= mass.sum(axis=1) > 0
@@ -180,7 +181,7 @@ def classify(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> Data
     """
 
     def label(batches):
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column(0), *predict(batch.column(1), model)], [key, "lang_pred", "score", "spans"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -196,7 +197,7 @@ def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5) -
     names = docs.columns
 
     def keep(batches):
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             lang, score, _ = predict(batch.column(names.index("text")), model)
             columns = [lang if name == "lang" else column for name, column in zip(names, batch.columns)]
             good = (score.to_numpy() >= least) & (np.array(lang.to_pylist(), dtype=object) != UNKNOWN)
