@@ -100,7 +100,8 @@ def build_daily_fact(quotes: DataFrame, top: DataFrame, now=None, include_price:
     """Daily ranked table: snapshot quotes joined to the day's top coins.
 
     SNo numbers each date's rows by Market_Cap ascending (nulls first), ties by
-    Crypto then Currency.  CurrentTimestamp is one processing time per job run.
+    Crypto, Currency, Crypto_Name, then TotalCoinsMined.  CurrentTimestamp is one
+    processing time per job run, ``now`` if given.
     """
     dim = top.select(
         "run_date",
@@ -110,7 +111,7 @@ def build_daily_fact(quotes: DataFrame, top: DataFrame, now=None, include_price:
     )
     joined = quotes.join(dim, ["run_date", "Crypto"], "left")
     w = Window.partitionBy("run_date").orderBy(
-        F.col("Market_Cap").asc_nulls_first(), F.col("Crypto"), F.col("Currency")
+        F.col("Market_Cap").asc_nulls_first(), "Crypto", "Currency", "Crypto_Name", "TotalCoinsMined"
     )
     stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     cols = [

@@ -17,6 +17,7 @@ legacy_history run_date                replace the days present
 quotes_history run_date                replace the days present
 quotes_daily   run_date                replace the days present
 daily_fact     (none)                  replace the table with the latest day
+fact_history   run_date                replace the days present
 price_changes  Date_column             replace the table (or dates from a day on)
 ============== ======================= =========================================
 """
@@ -190,6 +191,13 @@ def load_daily_fact(spark: SparkSession, wh: Warehouse, snapshots: DataFrame, to
     return fact
 
 
+def load_fact_history(spark: SparkSession, wh: Warehouse, snapshots: DataFrame, top: DataFrame, now) -> DataFrame:
+    """Rank the given days' snapshots, replace these days and keep all others; return the stored table."""
+    fact = Q.build_daily_fact(snapshots, top, now=now).select(*DAILY_FACT.fieldNames())
+    sinks.replace_partitions(fact, wh.path("fact_history"), "run_date")
+    return read(spark, wh.path("fact_history"), DAILY_FACT)
+
+
 def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFrame, mode: str = "overwrite") -> DataFrame:
     """Recompute the change table over the whole history and store it.
 

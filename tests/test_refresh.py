@@ -5,12 +5,16 @@ Quote rows below are made up for the test.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
+from coinsight.operators import catalog as C
+from coinsight.operators import quotes as Q
 from coinsight.operators.series import build_price_changes
+from coinsight.plans import quote_queries as qq
 from coinsight.plans import warehouse as W
 from coinsight.sources import sinks, tables
 from tests.compare import assert_same_rows
@@ -87,3 +91,28 @@ def test_stored_day_shows_coins_without_quotes(spark):
     got = [(r["rank"], r.Price) for r in W.stored_day_report(spark, wh).orderBy("rank", "Price").collect()]
     assert got == [(1, 5.0), (1, 6.0), (2, None), (3, None)]
     assert W.stored_day_report(spark, wh, dt.date(2020, 1, 1)).count() == 0
+
+
+def test_fact_history_keeps_days_and_ranks_them(spark):
+    folder, now = data_dir("sf0.001"), dt.datetime(2025, 1, 21, 11, tzinfo=dt.timezone.utc)
+    whole = qq.daily_fact_history(spark, folder).collect()
+    assert {r.CurrentTimestamp.timestamp() for r in whole} == {now.timestamp()}
+    catalog, quotes = tables.catalog_responses(spark, folder), tables.quote_responses(spark, folder)
+    top = sinks.materialize(C.build_dim_top(catalog))
+    snapshots = sinks.materialize(Q.latest_run_rows(Q.build_quote_history(quotes, top)))
+    names = collections.defaultdict(list)
+    for r in top.collect():
+        names[r.run_date, r.Symbol].append((r.FullName, r.ScientificNotation_TotalCoinsMined))
+    days = collections.defaultdict(list)
+    for q in snapshots.collect():
+        for name, mined in names.get((q.run_date, q.Crypto)) or [(None, None)]:
+            days[q.run_date].append((q.Market_Cap, q.Crypto, q.Currency, name, mined))
+    nulls_first = lambda row: [(v is not None, v) for v in row]
+    ranked = {(day, n, *row) for day, rows in days.items() for n, row in enumerate(sorted(rows, key=nulls_first), 1)}
+    assert len(whole) == len(ranked) > 0
+    assert {(r.run_date, r.SNo, r.Market_Cap, r.Crypto, r.Currency, r.Crypto_Name, r.TotalCoinsMined) for r in whole} == ranked
+    # Loading in parts, one of them twice, gives the same table.
+    wh, split = W.Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp")), F.lit(sorted(days)[len(days) // 2])
+    for part in (F.col("run_date") < split, F.col("run_date") >= split, F.col("run_date") < split):
+        stored = W.load_fact_history(spark, wh, snapshots.where(part), top, now)
+    assert set(stored.collect()) == set(whole) and stored.count() == len(whole)
