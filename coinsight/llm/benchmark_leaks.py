@@ -2,9 +2,9 @@
 
 Both sides are brought to a template: words in lower case without punctuation,
 numbers, names and units as typed placeholders.  Windows of template words are
-joined by hash.  An item counts as leaked if enough of its windows stand in the
-document in the item's own order and each placeholder value was replaced
-consistently: one value of the item by one value of the document.
+joined by hash.  An item counts as leaked if enough of its windows stand in one
+place of the document in the item's own order and each placeholder value was replaced
+consistently there: one value of the item by one value of the document.
 """
 
 from __future__ import annotations
@@ -118,31 +118,87 @@ class TemplateIndex:
         for at, item, place, size in self.matches(words):
             keep = owner[at] == owner[at + size - 1]
             at, item, place = at[keep], item[keep], place[keep]
-            order = np.lexsort((at, at - place, item, owner[at]))
+            order = np.lexsort((place, at - place, item, owner[at]))
             at, item, place = at[order], item[order], place[order]
             group = np.flatnonzero(np.concatenate([[True], (np.diff(owner[at]) != 0) | (np.diff(item) != 0)])) if len(at) else []
             for a, b in zip(group, [*group[1:], len(at)]):
-                total = self.first[item[a] + 1] - self.first[item[a]] - size + 1
-                good = self._consistent(at[a:b], place[a:b], item[a], size, own)
-                share = len(np.unique(place[a:b][good])) / total
-                if share >= coverage:
-                    used = at[a:b][good]
-                    spots = used[:, None] + np.arange(size)
-                    theirs = self.first[item[a]] + place[a:b][good][:, None] + np.arange(size)
-                    yield owner[at[a]], self.ids[item[a]], share, used.min(), used.max() + size - used.min(), bool((own[spots] == self.own[theirs]).all())
-
-    def _consistent(self, at: np.ndarray, place: np.ndarray, item: int, size: int, own: np.ndarray) -> np.ndarray:
-        """Windows whose placeholder values agree with the usual replacement of each value."""
-        spots = (at[:, None] + np.arange(size)).ravel()
-        theirs = (self.first[item] + place[:, None] + np.arange(size)).ravel()
-        slot = np.isin(self.words[theirs], (NUMBER, NAME, UNIT))
-        good = np.ones(len(spots), dtype=bool)
-        for source, target in ((self.own[theirs], own[spots]), (own[spots], self.own[theirs])):
-            for value in np.unique(source[slot]):
-                same = slot & (source == value)
-                kinds, counts = np.unique(target[same], return_counts=True)
-                good[same] &= target[same] == kinds[counts.argmax()]
-        return good.reshape(len(at), size).all(axis=1)
+                text = np.searchsorted(owner, [owner[at[a]], owner[at[a]] + 1])
+                share, used, same = self._best_occurrence(at[a:b] - place[a:b], place[a:b], item[a], words, own, text, coverage)
+                if share >= coverage and len(used):
+                    yield owner[at[a]], self.ids[item[a]], share, used.min(), used.max() + 1 - used.min(), same
+
+    def _best_occurrence(self, shift: np.ndarray, place: np.ndarray, item: int, words: np.ndarray, own: np.ndarray, text: np.ndarray, coverage: float) -> tuple[float, np.ndarray, bool]:
+        """Coverage, words and sameness of the occurrence that holds most of an item.
+
+        A text may hold an item several times with different values.  Windows belong to one
+        occurrence if their ``shift``, the distance from the item's place to the text's, is about the same.
+        """
+        n = self.first[item + 1] - self.first[item]
+        size = min(self.window, n)
+        shifts, counts = np.unique(shift, return_counts=True)
+        best = (0.0, place[:0], False)
+        for middle in shifts[np.argsort(-counts, kind="stable")]:
+            a, b = np.searchsorted(shift, [middle - n // 2, middle + n // 2 + 1])
+            spots = self._align(shift[a:b], place[a:b], middle, item, words, text)
+            good = self._whole_windows(spots >= 0, size)
+            if good.mean() < max(coverage, best[0]):
+                continue
+            values = self._values(item)
+            agree = _consistent(self._own(item), own[spots], values & (spots >= 0))
+            good = self._whole_windows((spots >= 0) & agree, size)
+            if good.mean() > best[0]:
+                inside = np.convolve(good, np.ones(size, dtype=int)) > 0
+                used = inside & (spots >= 0)
+                same = bool((own[spots] == self._own(item))[used & values].all())
+                best = (float(good.mean()), spots[used], same)
+            if best[0] == 1:
+                break
+        return best
+
+    def _own(self, item: int) -> np.ndarray:
+        return self.own[self.first[item] : self.first[item + 1]]
+
+    def _values(self, item: int) -> np.ndarray:
+        """Which words of an item are numbers, names or units."""
+        return np.isin(self.words[self.first[item] : self.first[item + 1]], (NUMBER, NAME, UNIT))
+
+    def _align(self, shift: np.ndarray, place: np.ndarray, middle: int, item: int, words: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The text's word for every word of an item, -1 where it has none; no word of the text counts twice.
+
+        Words between two windows are looked for at the distance of either.
+        """
+        order = np.lexsort((np.abs(shift - middle), place))
+        place, shift = place[order], shift[order]
+        new = np.concatenate([[True], np.diff(place) != 0])
+        place, shift = place[new], shift[new]
+        theirs = np.arange(self.first[item + 1] - self.first[item])
+        before = np.searchsorted(place, theirs, side="right") - 1
+        spots = np.full(len(theirs), -1)
+        for near in (np.minimum(before + 1, len(place) - 1), np.maximum(before, 0)):
+            spot = theirs + shift[near]
+            fits = (spot >= text[0]) & (spot < text[1])
+            fits[fits] = self._matches(item, theirs[fits], words, spot[fits])
+            spots[fits] = spot[fits]
+        once = np.unique(spots, return_index=True)[1]
+        return np.where(np.isin(theirs, once), spots, -1)
+
+    def _matches(self, item: int, theirs: np.ndarray, words: np.ndarray, spots: np.ndarray) -> np.ndarray:
+        return self.words[self.first[item] + theirs] == words[spots]
+
+    def _whole_windows(self, found: np.ndarray, size: int) -> np.ndarray:
+        """Which windows of an item were found with all their words."""
+        return np.convolve(found, np.ones(size, dtype=int), "valid") == size
+
+
+def _consistent(theirs: np.ndarray, own: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """False for values replaced otherwise than usual in this occurrence; of equally frequent ones the first counts."""
+    good = np.ones(len(theirs), dtype=bool)
+    for source, target in ((theirs, own), (own, theirs)):
+        for value in np.unique(source[values]):
+            same = np.flatnonzero(values & (source == value))
+            kinds, first, counts = np.unique(target[same], return_index=True, return_counts=True)
+            good[same] &= target[same] == kinds[np.lexsort((first, -counts))[0]]
+    return good
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least: int = 5, coverage: float = 0.5) -> DataFrame:
