@@ -5,6 +5,10 @@ numbers, names and units as typed placeholders.  Windows of template words are
 joined by hash.  An item counts as leaked if enough of its windows stand in one
 place of the document in the item's own order and each placeholder value was replaced
 consistently there: one value of the item by one value of the document.
+
+A capitalised word at the start of a sentence may be a name or not.  Windows are
+joined under both readings; then it counts as a name if the item also has it
+capitalised inside a sentence.  A single other word between found ones may differ.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ UNITS = (
     "dollar dollars cent cents euro euros percent degrees mph"
 ).split()
 LEAK_SCHEMA = "doc_id bigint, item_id bigint, coverage double, first_word bigint, n_words bigint, same_values boolean"
-BLOCK_BYTES = 32 << 20  # benchmark text sent to the tasks at a time
+BLOCK_BYTES = 16 << 20  # benchmark text sent to the tasks at a time
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
@@ -50,10 +54,11 @@ def _unit_hashes() -> np.ndarray:
 _UNITS = _unit_hashes()
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word hashes, the words' own hashes and the text number of every word.
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template word hashes, the words' own hashes, the text number of every word, and which may be names.
 
-    A name is a capitalised word inside a sentence with a lower-case letter after it.
+    A name is a capitalised word inside a sentence with a lower-case letter after it; such
+    words at the start of a sentence keep their own hash and may be names.
     """
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = _WORD[data]
@@ -74,12 +79,13 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     first = np.ones(len(begin), dtype=bool)
     first[1:] = (stops[begin[1:]] > stops[end[:-1]]) | (owner[1:] != owner[:-1])
     second = data[np.minimum(begin + 1, len(data) - 1)] if len(data) else data
-    words[_CAPITAL[data[begin]] & ~first & (end - begin > 1) & ~_CAPITAL[second]] = NAME
+    capital = _CAPITAL[data[begin]] & (end - begin > 1) & ~_CAPITAL[second]
+    words[capital & ~first] = NAME
     behind = np.zeros(len(begin), dtype=bool)
     behind[1:] = number[:-1] & (owner[1:] == owner[:-1])
     words[behind & (_UNITS[np.minimum(np.searchsorted(_UNITS, own), len(_UNITS) - 1)] == own)] = UNIT
     words[number] = NUMBER
-    return words, own, owner
+    return words, own, owner, capital & first & (words == own)
 
 
 class TemplateIndex:
@@ -88,20 +94,30 @@ class TemplateIndex:
     def __init__(self, ids: list[int], texts: list[str], window: int, least: int):
         data, offsets = text_bytes(pa.array(texts, pa.string()))
         self.ids, self.window = np.array(ids, dtype=np.int64), window
-        self.words, self.own, owner = template(data, offsets)
+        self.words, self.own, owner, opening = template(data, offsets)
         self.first = np.searchsorted(owner, np.arange(len(texts) + 1))
-        parts = []
+        named = np.where(opening, NAME, self.words)
+        parts = [np.zeros((4, 0), dtype=np.uint64)]
         for item, (a, b) in enumerate(zip(self.first[:-1], self.first[1:])):
-            size = min(window, b - a)
-            if size >= least:
-                hashes = window_hash(self.words[a:b], size)
-                parts.append(np.stack([hashes, np.full(len(hashes), item, np.uint64), np.arange(len(hashes), dtype=np.uint64), np.full(len(hashes), size, np.uint64)]))
-        table = np.concatenate(parts, axis=1) if parts else np.zeros((4, 0), dtype=np.uint64)
+            if b - a < least:
+                continue
+            size = self._joined(b - a)
+            hashes, other = window_hash(self.words[a:b], size), window_hash(named[a:b], size)
+            places = np.concatenate([np.arange(len(hashes)), np.flatnonzero(other != hashes)]).astype(np.uint64)
+            hashes = np.concatenate([hashes, other[other != hashes]])
+            parts.append(np.stack([hashes, np.full(len(hashes), item, np.uint64), places, np.full(len(hashes), size, np.uint64)]))
+            names = self.own[a:b][self.words[a:b] == NAME]
+            self.words[a:b][opening[a:b] & np.isin(self.own[a:b], names)] = NAME
+        table = np.concatenate(parts, axis=1)
         self.sizes = {}
         for size in np.unique(table[3]):
             part = table[:3, table[3] == size]
             self.sizes[int(size)] = part[:, np.argsort(part[0], kind="stable")]
 
+    def _joined(self, n: int) -> int:
+        """Words per joined window of an item of ``n`` words: one changed word always leaves a window whole."""
+        return n if n <= self.window else min(self.window, (n - 1) // 2)
+
     def matches(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Hash join: places in ``words``, items and places in the items of equal windows."""
         for size, (hashes, items, places) in self.sizes.items():
@@ -113,9 +129,11 @@ class TemplateIndex:
             rows = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
             yield np.repeat(hit, count), items[rows].astype(np.int64), places[rows].astype(np.int64), size
 
-    def leaks(self, words: np.ndarray, own: np.ndarray, owner: np.ndarray, coverage: float) -> Iterator[tuple]:
+    def leaks(self, words: np.ndarray, own: np.ndarray, owner: np.ndarray, opening: np.ndarray, coverage: float) -> Iterator[tuple]:
         """Text number, item, coverage, first word, words and whether all values are the item's own."""
-        for at, item, place, size in self.matches(words):
+        named = np.where(opening, NAME, words)
+        for (at, item, place, size), more in zip(self.matches(words), self.matches(named)):
+            at, item, place = (np.concatenate(x) for x in zip((at, item, place), more))
             keep = owner[at] == owner[at + size - 1]
             at, item, place = at[keep], item[keep], place[keep]
             order = np.lexsort((place, at - place, item, owner[at]))
@@ -123,7 +141,7 @@ class TemplateIndex:
             group = np.flatnonzero(np.concatenate([[True], (np.diff(owner[at]) != 0) | (np.diff(item) != 0)])) if len(at) else []
             for a, b in zip(group, [*group[1:], len(at)]):
                 text = np.searchsorted(owner, [owner[at[a]], owner[at[a]] + 1])
-                share, used, same = self._best_occurrence(at[a:b] - place[a:b], place[a:b], item[a], words, own, text, coverage)
+                share, used, same = self._best_occurrence(at[a:b] - place[a:b], place[a:b], item[a], named, own, text, coverage)
                 if share >= coverage and len(used):
                     yield owner[at[a]], self.ids[item[a]], share, used.min(), used.max() + 1 - used.min(), same
 
@@ -139,13 +157,13 @@ class TemplateIndex:
         best = (0.0, place[:0], False)
         for middle in shifts[np.argsort(-counts, kind="stable")]:
             a, b = np.searchsorted(shift, [middle - n // 2, middle + n // 2 + 1])
-            spots = self._align(shift[a:b], place[a:b], middle, item, words, text)
-            good = self._whole_windows(spots >= 0, size)
+            spots = self._align(shift[a:b], place[a:b], middle, item, words, own, text)
+            values = self._values(item)
+            good = self._found_windows(spots >= 0, values, size)
             if good.mean() < max(coverage, best[0]):
                 continue
-            values = self._values(item)
             agree = _consistent(self._own(item), own[spots], values & (spots >= 0))
-            good = self._whole_windows((spots >= 0) & agree, size)
+            good = self._found_windows((spots >= 0) & agree, values, size)
             if good.mean() > best[0]:
                 inside = np.convolve(good, np.ones(size, dtype=int)) > 0
                 used = inside & (spots >= 0)
@@ -162,7 +180,7 @@ class TemplateIndex:
         """Which words of an item are numbers, names or units."""
         return np.isin(self.words[self.first[item] : self.first[item + 1]], (NUMBER, NAME, UNIT))
 
-    def _align(self, shift: np.ndarray, place: np.ndarray, middle: int, item: int, words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    def _align(self, shift: np.ndarray, place: np.ndarray, middle: int, item: int, words: np.ndarray, own: np.ndarray, text: np.ndarray) -> np.ndarray:
         """The text's word for every word of an item, -1 where it has none; no word of the text counts twice.
 
         Words between two windows are looked for at the distance of either.
@@ -177,17 +195,25 @@ class TemplateIndex:
         for near in (np.minimum(before + 1, len(place) - 1), np.maximum(before, 0)):
             spot = theirs + shift[near]
             fits = (spot >= text[0]) & (spot < text[1])
-            fits[fits] = self._matches(item, theirs[fits], words, spot[fits])
+            fits[fits] = self._matches(item, theirs[fits], words, own, spot[fits])
             spots[fits] = spot[fits]
         once = np.unique(spots, return_index=True)[1]
         return np.where(np.isin(theirs, once), spots, -1)
 
-    def _matches(self, item: int, theirs: np.ndarray, words: np.ndarray, spots: np.ndarray) -> np.ndarray:
-        return self.words[self.first[item] + theirs] == words[spots]
+    def _matches(self, item: int, theirs: np.ndarray, words: np.ndarray, own: np.ndarray, spots: np.ndarray) -> np.ndarray:
+        """Whether words are the item's own, or values of the same kind."""
+        theirs = self.first[item] + theirs
+        return (self.own[theirs] == own[spots]) | (np.isin(self.words[theirs], (NUMBER, NAME, UNIT)) & (self.words[theirs] == words[spots]))
+
+    def _found_windows(self, found: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        """Which windows of an item were found, up to one changed word between found ones that is no value.
 
-    def _whole_windows(self, found: np.ndarray, size: int) -> np.ndarray:
-        """Which windows of an item were found with all their words."""
-        return np.convolve(found, np.ones(size, dtype=int), "valid") == size
+        Items of a single window must be found with all their words.
+        """
+        beside = np.concatenate([[True], found, [True]])
+        changed = ~found & ~values & beside[:-2] & beside[2:] & (len(found) > size)
+        ones = np.ones(size, dtype=int)
+        return (np.convolve(found | changed, ones, "valid") == size) & (np.convolve(changed, ones, "valid") <= 1)
 
 
 def _consistent(theirs: np.ndarray, own: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -204,7 +230,8 @@ def _consistent(theirs: np.ndarray, own: np.ndarray, values: np.ndarray) -> np.n
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least: int = 5, coverage: float = 0.5) -> DataFrame:
     """Documents that contain benchmark items: one row per document row and item.
 
-    ``coverage`` is the share of the item's windows that must be found.  Items shorter
+    ``coverage`` is the share of the item's windows that must be found; a window may have
+    one changed word besides its values.  Items shorter
     than ``window`` words are matched as a whole; items under ``least`` words, null and
     empty texts never match.  The benchmark is sent to the tasks in blocks of bounded
     size, one pass over the documents for each, so it may be of any size.  ``same_values``
@@ -228,9 +255,9 @@ def _scan(ids: list[int], texts: list[str], window: int, least: int, coverage: f
             data, offsets = text_bytes(batch.column("text"))
             names, rows = batch.column("doc_id"), []
             for a, b in slices(offsets):
-                words, own, owner = template(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                words, own, owner, opening = template(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 starts = np.searchsorted(owner, np.arange(b - a))
-                for text, item, share, first, count, same in index.leaks(words, own, owner, coverage):
+                for text, item, share, first, count, same in index.leaks(words, own, owner, opening, coverage):
                     rows.append((names[a + int(text)].as_py(), int(item), float(share), int(first - starts[text]), int(count), same))
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.bool_())
             columns = list(zip(*rows)) or [[]] * 6
