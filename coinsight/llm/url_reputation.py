@@ -4,8 +4,9 @@ Pages with a known outcome give every host a share of bad pages.  Most hosts hav
 few such pages, so their share is shrunk: the suffix's rate is the prior of its
 registered domains, a domain's rate the prior of its hosts.  How strongly follows
 from how much the shares differ at that level (an empirical-Bayes estimate for the
-beta-binomial model).  A page is blocked only if the lower bound of its host's
-posterior rate lies above the limit, so unknown hosts pass.
+beta-binomial model).  A host without labelled pages is judged by its registered
+domain, else by its suffix.  A page is blocked only if the lower bound of the
+posterior rate lies above the limit, so hosts of unknown suffixes pass.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def _strength(level: DataFrame) -> tuple[float, float]:
 
     Moment estimate: the shares' spread beyond what counting alone explains.
     """
-    sums = level.agg(
+    sums = level.where("pages > 0").agg(
         F.count("*").alias("k"), F.sum("bad").alias("bad"), F.sum("pages").alias("n"),
         F.sum(F.col("pages") * F.col("pages")).alias("n2"), F.sum(F.col("bad") * F.col("bad") / F.col("pages")).alias("b2"),
     ).first()
@@ -64,9 +65,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior bad rate and its spread for each host of ``outcomes`` (host, bad 0 or 1).
 
     The registered domain is taken as the last two labels of a host, the suffix as
-    the last one.  Rows with a null host or outcome take no part.
+    the last one.  Rows with a null outcome only name a host: without other rows it has the
+    rate and spread of its domain, else of its suffix, else null.  Rows with a null host take no part.
     """
-    hosts = outcomes.where("host is not null and bad is not null").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
+    hosts = outcomes.where("host is not null").groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = Scratch(outcomes.sparkSession, "reputation").store(hosts, "hosts")
     hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
@@ -76,12 +78,16 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     def shrunk(prior: Column, weight: float) -> Column:
         return (prior * weight + F.col("bad")) / (F.col("pages") + weight)
 
-    suffixes = suffixes.select("suffix", shrunk(F.lit(rate), strength).alias("suffix_rate"))
+    def spread(mean: Column, weight: float, above: Column) -> Column:
+        return F.when(F.col("pages") > 0, F.sqrt(mean * (1 - mean) / (F.col("pages") + weight + 1))).otherwise(above)
+
+    mean = F.when(F.col("pages") > 0, shrunk(F.lit(rate), strength))
+    suffixes = suffixes.select("suffix", mean.alias("suffix_rate"), spread(mean, strength, F.lit(None)).alias("suffix_spread"))
     domain_strength, host_strength = _strength(domains)[1], _strength(hosts)[1]
-    domains = domains.join(suffixes, "suffix").select("domain", "suffix_rate", shrunk(F.col("suffix_rate"), domain_strength).alias("domain_rate"))
+    mean = shrunk(F.col("suffix_rate"), domain_strength)
+    domains = domains.join(suffixes, "suffix").select("domain", mean.alias("domain_rate"), spread(mean, domain_strength, F.col("suffix_spread")).alias("domain_spread"))
     mean = shrunk(F.col("domain_rate"), host_strength)
-    spread = F.sqrt(mean * (1 - mean) / (F.col("pages") + host_strength + 1))
-    return hosts.join(domains, "domain").select("host", "pages", mean.alias("bad_rate"), spread.alias("bad_rate_spread"))
+    return hosts.join(domains, "domain").select("host", "pages", mean.alias("bad_rate"), spread(mean, host_strength, F.col("domain_spread")).alias("bad_rate_spread"))
 
 
 def judge_pages(pages: DataFrame, labels: DataFrame, rules: dict[str, str], limit: float = 0.5, z: float = 1.645) -> DataFrame:
@@ -89,8 +95,8 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: dict[str, str], limi
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  A page shows the document whose
     number ends its path; it counts as bad if that document is toxic or of low
-    quality.  Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate`` (null for
-    hosts without labelled pages).  Null URLs have an empty host and path and are
+    quality.  Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate`` (null if
+    no page of the host's suffix is labelled).  Null URLs have an empty host and path and are
     allowed; repeated pages are judged once each; extra columns are ignored.
     """
     host, path = url_parts(F.col("url").cast("string"))
@@ -98,7 +104,7 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: dict[str, str], limi
     bad = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).when(F.col("toxic").isNotNull() | F.col("quality").isNotNull(), 0)
     known = labels.groupBy(F.col("doc_id").cast("bigint").alias("number")).agg(F.max(bad).alias("bad")).where("number is not null and bad is not null")
     number = F.expr(r"try_cast(regexp_extract(path, '/([0-9]{1,18})([.][a-z]+)?/?$', 1) as bigint)")
-    outcomes = pages.select("host", number.alias("number")).where("number is not null").join(known, "number")
+    outcomes = pages.select("host", number.alias("number")).join(known, "number", "left").select("host", "bad")
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("bad_rate") - z * F.col("bad_rate_spread") > limit, "block").otherwise("allow")
     judged = pages.join(host_reputation(outcomes), "host", "left")
