@@ -24,7 +24,11 @@ PHONE = r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.
 SOCIAL = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\p{L}\p{N}-])(?:1[89]|2[01])\d{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 ADDRESS = r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-CARD = r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+# Usual card layouts; a number beside one, such as its expiry date or security code, is not taken for a part of it.
+USUAL = r"(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}|\d{13,19})(?![\p{L}\p{N}])"
+# Up to four more digits may belong to a longer number, which the Luhn check decides.
+MORE = rf"(?:[ -](?!{USUAL})\d{{1,4}}(?![\p{{L}}\p{{N}}_%+@]|[.-][\p{{L}}\p{{N}}]))?"
+CARD = rf"(?<![\p{{L}}\p{{N}}])(?:{USUAL}{MORE}|\d(?:(?:[ -](?!{USUAL}))?\d){{12,18}}(?![\p{{L}}\p{{N}}]))"
 PATTERN = "|".join([SECRET, EMAIL, PHONE, SOCIAL, DATE, ADDRESS, CARD])
 
 FIRST_DAY, DAYS_A, DAYS_B = "1800-01-01", 189, 773  # 189 * 773 days are the 400 years of a calendar cycle
@@ -94,11 +98,27 @@ def _layout(digits: Column, value: Column) -> Column:
     return F.array_join(F.zip_with(F.split(value, ""), places, lambda c, p: F.when(p.isNull(), c).otherwise(F.substring(digits, p, F.lit(1)))), "")
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    """Replace the card number in ``value``: its first usual layout, all of it or its last one, whichever is valid."""
+    numbers = F.array(F.regexp_extract(value, f"^{USUAL}", 0), value, F.regexp_extract(value, rf"(?<!\d){USUAL}$", 0))
+    valid = F.filter(numbers, lambda n: F.length(_digits(n)).between(13, 19) & (F.pmod(_luhn_sum(_digits(n)), F.lit(10)) == 0))
+
+    def replaced(number: Column) -> Column:
+        at = F.position(number, value)
+        return F.concat(F.substring(value, F.lit(1), at - 1), _card_number(number, key), F.substring(value, at + F.length(number), F.length(value)))
+
+    return F.coalesce(F.get(F.transform(F.slice(valid, 1, 1), replaced), F.lit(0)), value)
+
+
+def _card_number(value: Column, key: str) -> Column:
+    digits = _digits(value)
     body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     new = F.transform(F.array(body), lambda b: F.concat(b, F.pmod(-_luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))[0]
-    return F.when(F.pmod(_luhn_sum(digits), F.lit(10)) == 0, _layout(new, value)).otherwise(value)
+    return _layout(new, value)
 
 
 def _address(value: Column, key: str) -> Column:
