@@ -63,10 +63,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 8 <<
             yield batch.slice(first, last - first)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word; words never cross texts."""
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word; words never cross texts.
+
+    ``breaks`` tells for each byte whether it stands between words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     starts = inside[1:-1] & ~inside[:-2]
     borders = offsets[1:-1]
     borders = borders[(borders > 0) & (borders < len(data))]

@@ -7,9 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinsight.llm import benchmark_leaks, language, near_duplicates, packing, pseudonyms, repeats, token_files, top_k, url_reputation, word_model
+from coinsight.llm import (
+    benchmark_leaks,
+    bpe_automaton,
+    language,
+    lexical_search,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    repeats,
+    token_alignment,
+    token_files,
+    top_k,
+    url_reputation,
+    word_model,
+)
 from coinsight.llm.scratch import Scratch
-from coinsight.llm.tokens import read_vocabulary
+from coinsight.llm.tokens import read_model, read_vocabulary
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -78,3 +92,22 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = language.held_out(F.col("doc_id"), 7, 2)
     scores = word_model.score_texts(_table(spark, tables_dir, "documents"), ~out)
     return scores.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of two tokenizers aligned over every document, with digests of their groups."""
+    docs = _table(spark, tables_dir, "documents")
+    return token_alignment.align_documents(docs, read_vocabulary(), read_model("piece_bpe_32k.model"), with_groups=False)
+
+
+def coded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to word-piece ids and decoded again, as digests of both."""
+    vocabulary = read_vocabulary(name="word_bpe_49k.json")
+    tokens = bpe_automaton.encode_documents(_table(spark, tables_dir, "documents"), vocabulary)
+    decoded = bpe_automaton.decode_documents(tokens, vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 10)

@@ -2,7 +2,7 @@
 
 A byte-level BPE splits a text before every single space that stands in front of
 another character, so the ids of a text are the ids of its pieces in a row.
-Pieces repeat, and a task encodes each one once; the ids equal those of one
+Pieces repeat, and a worker encodes a frequent one once; the ids equal those of one
 ``encode`` call on the whole text.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,8 +21,9 @@ import regex
 from tokenizers import Tokenizer
 
 from coinsight.llm.arrays import slices, text_bytes
+from coinsight.llm.recent import Recent
 
-PIECE_CACHE = 1_000_000  # remembered pieces per Python worker; more are encoded again
+PIECE_CACHE = 500_000  # pieces in each half of a Python worker's memory; others are encoded again
 _SPLIT = re.compile(r" (?=\S)")
 _SPACES = re.compile(r" (?:\s|\Z)")
 
@@ -31,41 +33,38 @@ _PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _PLAIN = re.compile(r"[^<\u0250-\U0010ffff]*\Z")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write each byte: printable ones as themselves."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in shown]
     return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-_LETTERS = _byte_letters()
+_LETTERS = byte_letters()
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    def __init__(self, vocabulary: str):
+    With ``special_as_text``, a special token's string in a text is ordinary text.
+    """
+
+    def __init__(self, vocabulary: str, special_as_text: bool = False, memory: int = PIECE_CACHE):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = special_as_text
         self.model = self.tokenizer.model
-        self.first: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        known = self.first
-        if len(known) + len(pieces) > PIECE_CACHE:
-            known.clear()
-        rest = []
-        for piece in sorted(pieces, key=len):
-            if piece.isalpha() and piece.isascii():
-                known[piece] = self._part("\u0120" + piece)
-            elif _PLAIN.match(piece):
-                parts = _PARTS.findall(" " + piece)
-                start = known.get(parts[0][1:]) if parts[0][1:].isalpha() else None
-                parts = [p.encode().decode("latin-1").translate(_LETTERS) for p in parts]
-                known[piece] = (start or self._part(parts[0])) + b"".join(map(self._part, parts[1:]))
-            else:
-                rest.append(piece)
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast([" " + p for p in rest], add_special_tokens=False)):
-            known[piece] = _pack(found.ids)
+        self.pieces = Recent(self._piece, memory)
+        self.marks = {mark: self._part(mark) for mark in string.punctuation}
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a space and the piece behind it."""
+        if not _PLAIN.match(piece):
+            return _pack(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids)
+        if piece.isalpha():
+            return self._part("\u0120" + _letters(piece))
+        if piece[-1:] in self.marks and piece[:-1].isalpha():
+            return self.pieces[piece[:-1]] + self.marks[piece[-1]]
+        return b"".join([self._part(_letters(part)) for part in _PARTS.findall(" " + piece)])
 
     def _part(self, letters: str) -> bytes:
         return _pack([t.id for t in self.model.tokenize(letters)])
@@ -73,13 +72,16 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without an end marker."""
         split = [_SPLIT.split(t) if _SPACES.search(t) else t.split(" ") for t in texts]
-        known = self.first
-        new = {p for pieces in split for p in pieces[1:] if p not in known}
-        if new:
-            kept = len(known) + len(new) <= PIECE_CACHE
-            self._learn(list(new) if kept else list({p for pieces in split for p in pieces[1:]}))
+        known = self.pieces
         heads = self.tokenizer.encode_batch_fast([pieces[0] for pieces in split], add_special_tokens=False)
-        return [_pack(head.ids) + b"".join([known[p] for p in pieces[1:]]) for head, pieces in zip(heads, split)]
+        ids = [_pack(head.ids) + b"".join([known[p] for p in pieces[1:]]) for head, pieces in zip(heads, split)]
+        known.trim()
+        return ids
+
+
+def _letters(part: str) -> str:
+    """A part of a text as byte-level vocabularies write it."""
+    return part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(_LETTERS)
 
 
 def _pack(ids: list[int]) -> bytes:
@@ -100,6 +102,11 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def read_model(name: str, tokenizer_dir: str | None = None) -> bytes:
+    """A binary model file from the same folder."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def encoded(batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Batches of a few megabytes with the ids of their ``text``, each closed by the end id."""
     coder, end = encoder(vocabulary), end_id.to_bytes(4, "little")
