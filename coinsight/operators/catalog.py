@@ -36,16 +36,13 @@ def entries(responses: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """
     if pages is None:
         pages = effective_pages(responses)
-    parsed = R.with_bodies(
-        responses, pages.select("response_id", "run_ts", "run_date", "batch_id", "n_entries"), R.CATALOG_ROOT
-    )
+    chosen = pages.select("response_id", "run_ts", "run_date", "batch_id", "n_entries")
+    parsed = R.with_root(responses, chosen, R.CATALOG_ROOT, schemas.CATALOG_ENTRY)
     return parsed.select(
-        "run_ts", "run_date", "batch_id", R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries")).alias("_data")
-    ).select(
         "run_ts",
         "run_date",
         "batch_id",
-        F.posexplode("_data").alias("pos", "data_key", "entry"),
+        F.posexplode("root").alias("pos", "data_key", "entry"),
     ).select(
         "run_ts",
         "run_date",
@@ -77,6 +74,35 @@ def daily_entries(responses: DataFrame) -> DataFrame:
     return entries(responses, daily_pages(responses))
 
 
+def _with_offsets(pages: DataFrame) -> DataFrame:
+    """Pages with ``offset``, the number of entries on earlier pages of their run."""
+    earlier = Window.partitionBy("run_ts").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return pages.select(
+        "response_id", "run_ts", "run_date", "batch_id", "n_entries", F.coalesce(F.sum("n_entries").over(earlier), F.lit(0)).alias("offset")
+    )
+
+
+def numbered_entries(responses: DataFrame) -> DataFrame:
+    """Entries of each day's latest catalog run, numbered from 1 in document order.
+
+    An entry that is not an object keeps its place and has no fields.
+    """
+    pages = _with_offsets(daily_pages(responses))
+    offsets = pages.select("run_date", "batch_id", "offset")
+    serial = (F.col("offset") + F.col("pos") + 1).cast("bigint")
+    return entries(responses, pages).join(offsets, ["run_date", "batch_id"]).withColumn("SerialNumber", serial).drop("offset")
+
+
+def ranked_catalog(day_entries: DataFrame, snapshots: DataFrame, k: int = 50) -> DataFrame:
+    """Numbered entries with their place in the day's top list, and the quotes that ranked coins got."""
+    top = top_by(day_entries, [F.col("supply").desc_nulls_last()], k).select("run_date", "SerialNumber", "rank", F.col("Symbol").alias("Crypto"))
+    quoted = top.join(snapshots.select("run_date", "Crypto", "Price", "Market_Cap"), ["run_date", "Crypto"], "left")
+    names = day_entries.select("run_date", "SerialNumber", F.col("data_key").alias("Symbol"), F.col("CoinName").alias("Full_Name"))
+    return names.join(quoted.drop("Crypto"), ["run_date", "SerialNumber"], "left").select(
+        "run_date", "SerialNumber", "Symbol", "Full_Name", F.col("rank").cast("int").alias("rank"), "Price", "Market_Cap"
+    )
+
+
 def build_dim_names(responses: DataFrame) -> DataFrame:
     """Monthly symbol-to-name dimension, numbered in catalog document order.
 
@@ -85,17 +111,11 @@ def build_dim_names(responses: DataFrame) -> DataFrame:
     window over the one-row-per-page metadata, before any body is joined back,
     and entries are never sorted or shuffled to be numbered.
     """
-    pages = monthly_pages(responses)
-    earlier = Window.partitionBy("run_ts").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pages.select(
-        "response_id", "run_ts", "n_entries", F.coalesce(F.sum("n_entries").over(earlier), F.lit(0)).alias("offset")
-    )
-    parsed = R.with_bodies(responses, offsets, R.CATALOG_ROOT)
+    parsed = R.with_root(responses, _with_offsets(monthly_pages(responses)), R.CATALOG_ROOT, schemas.CATALOG_ENTRY)
     ts = F.date_trunc("second", F.col("run_ts")).cast("timestamp_ntz")
     parts = calendar_parts(F.col("Timestamp"))
     return (
-        parsed.select("run_ts", "offset", R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries")).alias("_data"))
-        .select("run_ts", "offset", F.posexplode("_data").alias("pos", "key", "entry"))
+        parsed.select("run_ts", "offset", F.posexplode("root").alias("pos", "key", "entry"))
         .select(
             F.trunc("run_ts", "month").alias("run_month"),
             (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("SerialNumber"),
@@ -170,13 +190,11 @@ def catalog_size(responses: DataFrame) -> DataFrame:
     Counted per page from the parsed map, with no explode, then summed per run.
     """
     pages = effective_pages(responses)
-    parsed = R.with_bodies(responses, pages.select("response_id", "run_ts", "n_entries"), R.CATALOG_ROOT).select(
-        "run_ts", R.parse_root(schemas.CATALOG_ENTRY, F.col("n_entries")).alias("data")
-    )
+    parsed = R.with_root(responses, pages.select("response_id", "run_ts", "n_entries"), R.CATALOG_ROOT, schemas.CATALOG_ENTRY)
     per_page = parsed.select(
         "run_ts",
-        F.size("data").alias("n"),
-        F.size(F.filter(F.map_values("data"), lambda e: F.coalesce(e["IsTrading"], F.lit(False)))).alias("t"),
+        F.size("root").alias("n"),
+        F.size(F.filter(F.map_values("root"), lambda e: F.coalesce(e["IsTrading"], F.lit(False)))).alias("t"),
     )
     return per_page.groupBy("run_ts").agg(
         F.count("*").alias("pages"),

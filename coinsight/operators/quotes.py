@@ -31,13 +31,9 @@ def quote_entries(responses: DataFrame, batches: DataFrame | None = None) -> Dat
     """
     if batches is None:
         batches = effective_batches(responses)
-    parsed = R.with_bodies(
-        responses, batches.select("response_id", "run_ts", "run_date", "batch_id", "landed_at", "n_entries"), R.QUOTE_ROOT
-    )
     keep = ["response_id", "run_ts", "run_date", "batch_id", "landed_at"]
-    by_symbol = parsed.select(
-        *keep, R.parse_root(schemas.QUOTE_RAW.valueType, F.col("n_entries")).alias("_raw")
-    ).select(*keep, F.explode("_raw").alias("Crypto", "_currencies"))
+    parsed = R.with_root(responses, batches.select(*keep, "n_entries"), R.QUOTE_ROOT, schemas.QUOTE_RAW.valueType)
+    by_symbol = parsed.select(*keep, F.explode("root").alias("Crypto", "_currencies"))
     return by_symbol.select(
         "response_id",
         "run_ts",

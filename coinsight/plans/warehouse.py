@@ -15,100 +15,33 @@ dim_names      run_month               replace the months present
 dim_top        run_date                replace the days present
 legacy_history run_date                replace the days present
 quotes_history run_date                replace the days present
+late_history   run_date                replace the days present
 quotes_daily   run_date                replace the days present
 daily_fact     (none)                  replace the table with the latest day
 fact_history   run_date                replace the days present
 price_changes  Date_column             replace the table (or dates from a day on)
+series_tails   (none)                  replace the table
 ============== ======================= =========================================
+
+A load replaces all dates it has responses for, also those that come out empty.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coinsight import schemas
 from coinsight.functions.formats import text_to_date
 from coinsight.operators import catalog as C
 from coinsight.operators import quotes as Q
 from coinsight.operators.series import build_price_changes
+from coinsight.plans import change_table
+from coinsight.plans.layout import CHANGE_ORDER, CHANGES, DAILY_FACT, DIM_NAMES, DIM_TOP, QUARANTINE, Warehouse, read
 from coinsight.sources import responses as R
 from coinsight.sources import sinks
 from coinsight.sources import tables
 
-QUARANTINE = T.StructType(
-    [
-        T.StructField("response_id", T.LongType()),
-        T.StructField("run_ts", T.TimestampNTZType()),
-        T.StructField("batch_id", T.IntegerType()),
-        T.StructField("status_code", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("endpoint", T.StringType()),
-    ]
-)
-DIM_NAMES = T.StructType(
-    [
-        T.StructField("SerialNumber", T.LongType()),
-        T.StructField("Symbol", T.StringType()),
-        T.StructField("Full_Name", T.StringType()),
-        T.StructField("Timestamp", T.TimestampNTZType()),
-        T.StructField("Date", T.DateType()),
-        T.StructField("Month", T.IntegerType()),
-        T.StructField("Year", T.IntegerType()),
-        T.StructField("Month_Name", T.StringType()),
-        T.StructField("run_month", T.DateType()),
-    ]
-)
-DIM_TOP = T.StructType(
-    [
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("Symbol", T.StringType()),
-        T.StructField("FullName", T.StringType()),
-        T.StructField("ScientificNotation_TotalCoinsMined", T.StringType()),
-        T.StructField("run_date", T.DateType()),
-    ]
-)
-DAILY_FACT = T.StructType(
-    [
-        T.StructField("run_date", T.DateType()),
-        T.StructField("SNo", T.IntegerType()),
-        T.StructField("Crypto", T.StringType()),
-        T.StructField("Crypto_Name", T.StringType()),
-        T.StructField("Currency", T.StringType()),
-        T.StructField("Market_Cap", T.DoubleType()),
-        T.StructField("TotalCoinsMined", T.StringType()),
-        T.StructField("Day", T.StringType()),
-        T.StructField("Month", T.StringType()),
-        T.StructField("Year", T.LongType()),
-        T.StructField("CurrentTimestamp", T.TimestampType()),
-    ]
-)
-CHANGES = T.StructType(
-    [f for f in schemas.HISTORY.fields if f.name != "run_date"]
-    + [T.StructField(name, T.DoubleType()) for name, _ in schemas.CHANGE_COLUMNS]
-    + [T.StructField("Date_column", T.DateType())]
-)
-CHANGE_ORDER = [*schemas.HISTORY_COLUMNS, "Date_column", *[name for name, _ in schemas.CHANGE_COLUMNS]]
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """Locations of the warehouse tables under one root folder."""
-
-    root: str
-
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-
-def read(spark: SparkSession, path: str, schema: T.StructType, order: list[str] | None = None) -> DataFrame:
-    df = sinks.read_partitioned(spark, path, schema)
-    return df.select(*order) if order else df
-
-
 def validated(responses: DataFrame, endpoint: str) -> DataFrame:
     """Judge and extract every response once and materialise the result.
 
@@ -129,9 +62,9 @@ def quarantine(spark: SparkSession, wh: Warehouse, responses: DataFrame, endpoin
     return rejects
 
 
-def quarantine_both(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Store the rejects of both endpoints in one write; return them."""
-    rejects = R.rejected(catalog, R.CATALOG_ROOT, "catalog").unionByName(R.rejected(quotes, R.QUOTE_ROOT, "quotes"))
+def quarantine_both(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quotes: DataFrame, prefix: str = "") -> DataFrame:
+    """Store the rejects of both endpoints, named with a prefix, in one write; return them."""
+    rejects = R.rejected(catalog, R.CATALOG_ROOT, f"{prefix}catalog").unionByName(R.rejected(quotes, R.QUOTE_ROOT, f"{prefix}quotes"))
     rejects = rejects.select(*QUARANTINE.fieldNames())
     sinks.replace_partitions(rejects.withColumn("run_date", F.to_date("run_ts")), wh.path("quarantine"), "endpoint", "run_date")
     return rejects
@@ -145,21 +78,32 @@ def load_dim_names(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quara
     return sinks.store_partitions(dim, wh.path("dim_names"), "run_month")
 
 
-def load_dim_top(spark: SparkSession, wh: Warehouse, catalog: DataFrame, k: int = 50, quarantined: bool = False) -> DataFrame:
+def loaded_dates(*responses: DataFrame) -> list:
+    """The run dates of some responses, of all endpoints together."""
+    days = [r.select(F.to_date("run_ts").alias("day")).distinct() for r in responses]
+    return sorted({row.day for part in days for row in part.collect() if row.day is not None})
+
+
+def load_dim_top(
+    spark: SparkSession, wh: Warehouse, catalog: DataFrame, k: int = 50, quarantined: bool = False, dates: list | None = None
+) -> DataFrame:
+    """Each day's top coins, replacing the days present and ``dates``."""
     catalog = validated(catalog, "catalog")
     if not quarantined:
         quarantine(spark, wh, catalog, "catalog")
     top = C.build_dim_top(catalog, k).select(*DIM_TOP.fieldNames())
-    return sinks.store_partitions(top, wh.path("dim_top"), "run_date")
+    return sinks.store_partitions(top, wh.path("dim_top"), "run_date", dates=dates)
 
 
-def load_quote_history(spark: SparkSession, wh: Warehouse, quotes: DataFrame, top: DataFrame, quarantined: bool = False) -> DataFrame:
-    """Flatten quote batches for each day's top coins and replace those days."""
+def load_quote_history(
+    spark: SparkSession, wh: Warehouse, quotes: DataFrame, top: DataFrame, quarantined: bool = False, dates: list | None = None
+) -> DataFrame:
+    """Flatten quote batches for each day's top coins and replace those days and ``dates``."""
     quotes = validated(quotes, "quotes")
     if not quarantined:
         quarantine(spark, wh, quotes, "quotes")
     rows = Q.build_quote_history(quotes, top)
-    return sinks.store_partitions(rows, wh.path("quotes_history"), "run_date")
+    return sinks.store_partitions(rows, wh.path("quotes_history"), "run_date", dates=dates)
 
 
 def load_legacy_history(spark: SparkSession, wh: Warehouse, legacy: DataFrame) -> DataFrame:
@@ -173,10 +117,10 @@ def load_legacy_history(spark: SparkSession, wh: Warehouse, legacy: DataFrame) -
     return sinks.store_partitions(rows, wh.path("legacy_history"), "run_date")
 
 
-def load_snapshots(spark: SparkSession, wh: Warehouse, history_rows: DataFrame) -> DataFrame:
-    """Each day's latest run only, replacing the days present."""
+def load_snapshots(spark: SparkSession, wh: Warehouse, history_rows: DataFrame, dates: list | None = None) -> DataFrame:
+    """Each day's latest run only, replacing the days present and ``dates``."""
     snap = Q.latest_run_rows(history_rows)
-    return sinks.store_partitions(snap, wh.path("quotes_daily"), "run_date")
+    return sinks.store_partitions(snap, wh.path("quotes_daily"), "run_date", dates=dates)
 
 
 def load_daily_fact(spark: SparkSession, wh: Warehouse, snapshots: DataFrame, top: DataFrame, now=None) -> DataFrame:
@@ -211,38 +155,12 @@ def load_price_changes(spark: SparkSession, wh: Warehouse, history_rows: DataFra
         sinks.append_partitions(changes, wh.path("price_changes"), "Date_column")
     elif mode == "overwrite":
         sinks.overwrite_partitioned(changes, wh.path("price_changes"), "Date_column")
+        change_table.forget_tails(spark, wh)
     else:
         raise ValueError("mode must be 'overwrite' or 'append'")
     return changes.select(*CHANGE_ORDER)
 
 
-def refresh_changes_from(spark: SparkSession, history_paths: list[str], changes_path: str, since) -> DataFrame:
-    """Rewrite the change table for dates from ``since`` on, from the stored history.
-
-    The history is the union of the stored tables in ``history_paths`` (all
-    partitioned by run_date).  Rows before ``since`` matter only as the last 365
-    rows of each series; a row_number filter keeps at most that many per series
-    and task before the shuffle (WindowGroupLimit).  Dates before ``since`` are
-    not rewritten.
-    """
-    longest = max(n for _, n in schemas.CHANGE_COLUMNS)
-    history = sinks.read_partitioned(spark, history_paths[0], schemas.HISTORY)
-    for path in history_paths[1:]:
-        history = history.unionByName(sinks.read_partitioned(spark, path, schemas.HISTORY))
-    start = F.lit(since).cast("date")
-    newest_first = Window.partitionBy("Crypto", "Currency").orderBy(*[F.col(c).desc() for c in ("run_date", "Timestamp", "Price", "Market_Cap")])
-    before = (
-        history.where(F.col("run_date") < start)
-        .withColumn("_back", F.row_number().over(newest_first))
-        .where(F.col("_back") <= longest)
-        .drop("_back")
-    )
-    rows = before.unionByName(history.where(F.col("run_date") >= start))
-    changes = build_price_changes(rows).where(F.col("Date_column") >= start)
-    sinks.replace_partitions(changes, changes_path, "Date_column")
-    return read(spark, changes_path, CHANGES, CHANGE_ORDER)
-
-
 def load_days(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quotes: DataFrame, now=None) -> DataFrame:
     """Load the responses of some days into an existing warehouse.
 
@@ -257,18 +175,38 @@ def load_days(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quotes: Da
     stored = read(spark, wh.path("dim_names"), DIM_NAMES).groupBy("run_month").agg(F.max("Timestamp").alias("_stored"))
     names = C.build_dim_names(catalog).join(stored, "run_month", "left").where("_stored is null or Timestamp >= _stored")
     sinks.store_partitions(names.select(*DIM_NAMES.fieldNames()), wh.path("dim_names"), "run_month")
-    top = load_dim_top(spark, wh, catalog, quarantined=True)
-    rows = load_quote_history(spark, wh, quotes, top, quarantined=True)
-    snapshots = load_snapshots(spark, wh, rows)
+    dates = loaded_dates(catalog, quotes)
+    top = load_dim_top(spark, wh, catalog, quarantined=True, dates=dates)
+    rows = load_quote_history(spark, wh, quotes, top, quarantined=True, dates=dates)
+    snapshots = load_snapshots(spark, wh, rows, dates=dates)
     latest = read(spark, wh.path("quotes_daily"), schemas.HISTORY).agg(F.max("run_date")).first()[0]
-    stored = sinks.read_snapshot(spark, wh.path("quotes_daily"), schemas.HISTORY, latest)
-    load_daily_fact(spark, wh, stored, sinks.read_snapshot(spark, wh.path("dim_top"), DIM_TOP, latest), now=now)
-    since = rows.agg(F.min("run_date")).first()[0]
-    changes = read(spark, wh.path("price_changes"), CHANGES, CHANGE_ORDER)
-    if since is not None:
-        changes = refresh_changes_from(spark, [wh.path("legacy_history"), wh.path("quotes_history")], wh.path("price_changes"), since)
-        changes = changes.where(F.col("Date_column") >= F.lit(since))
-    return Q.ranked_with_changes(snapshots, top, changes)
+    day = F.col("run_date") == F.lit(latest)
+    load_daily_fact(spark, wh, read(spark, wh.path("quotes_daily"), schemas.HISTORY).where(day), read(spark, wh.path("dim_top"), DIM_TOP).where(day), now=now)
+    changes = change_table.refresh(spark, wh, dates)
+    return Q.ranked_with_changes(snapshots, top, changes.where(F.col("Date_column").isin(dates)))
+
+
+def load_older_days(spark: SparkSession, wh: Warehouse, catalog: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Load late catalog pages and quote batches for older days, some of which may be stored.
+
+    The days' top lists and quote snapshots are replaced.  Their quotes are added to the
+    history as rows of their own, which replace no row that came another way, and price
+    changes are brought up to date from the earliest of the days on.  Loading the same
+    responses again changes nothing.
+
+    Returns the catalog of each day's latest run in document order with rank and quotes:
+    a row for each entry, also one that is not an object, and several for a coin with
+    several quotes.
+    """
+    catalog, quotes = validated(catalog, "catalog"), validated(quotes, "quotes")
+    quarantine_both(spark, wh, catalog, quotes, "late_")
+    dates = loaded_dates(catalog, quotes)
+    entries = sinks.materialize(C.numbered_entries(catalog), "older_entries")
+    top = sinks.store_partitions(C.top_from_entries(entries).select(*DIM_TOP.fieldNames()), wh.path("dim_top"), "run_date", dates=dates)
+    rows = sinks.store_partitions(Q.build_quote_history(quotes, top), wh.path("late_history"), "run_date", dates=dates)
+    snapshots = load_snapshots(spark, wh, rows, dates=dates)
+    change_table.refresh(spark, wh, dates)
+    return C.ranked_catalog(entries, snapshots)
 
 
 def stored_day_report(spark: SparkSession, wh: Warehouse, run_date=None) -> DataFrame:
@@ -278,8 +216,9 @@ def stored_day_report(spark: SparkSession, wh: Warehouse, run_date=None) -> Data
     """
     if run_date is None:
         run_date = read(spark, wh.path("dim_top"), DIM_TOP).agg(F.max("run_date")).first()[0]
-    top = sinks.read_snapshot(spark, wh.path("dim_top"), DIM_TOP, run_date)
-    quotes = sinks.read_snapshot(spark, wh.path("quotes_daily"), schemas.HISTORY, run_date)
+    day = F.col("run_date") == F.lit(run_date).cast("date")
+    top = read(spark, wh.path("dim_top"), DIM_TOP).where(day)
+    quotes = read(spark, wh.path("quotes_daily"), schemas.HISTORY).where(day)
     quotes = quotes.select(F.col("Crypto").alias("Symbol"), "Price", "Market_Cap", "Timestamp")
     return top.join(quotes, "Symbol", "left").select("run_date", *DIM_TOP.fieldNames()[:4], "Price", "Market_Cap", "Timestamp")
 

@@ -16,6 +16,9 @@ RESPONSES = T.StructType(
     ]
 )
 
+# The same for responses fetched afterwards for older days.
+LATE_RESPONSES = T.StructType([T.StructField(f.name, T.LongType()) if f.name == "batch_id" else f for f in RESPONSES.fields])
+
 # The flat quote history appended by earlier daily runs.
 LEGACY_HISTORY = T.StructType(
     [

@@ -9,8 +9,9 @@ reason that applies: ``status``, ``malformed``, ``missing_root`` or
 Retries and replays land several responses for one ``(run_ts, batch_id)``; the
 effective one is the accepted response with the latest ``landed_at``, then the
 highest ``response_id``.  The choice is made on a narrow projection (ids and
-times only), so response bodies are never shuffled; the winners are joined back
-by ``response_id`` before the bodies are parsed.
+times only).  Few winners are broadcast to the bodies, and only their bodies are parsed;
+with many, bodies are parsed where they are read and the parsed fields join the winners.
+So the text of a response is never shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ QUOTE_ROOT = "RAW"
 
 REASONS = ["status", "malformed", "missing_root", "duplicate_key"]
 
+# Up to so many responses, the chosen ones (about 60 bytes each) are broadcast.
+BROADCAST_RESPONSES = 200_000
+
 META_COLUMNS = ["response_id", "run_ts", "batch_id", "status_code", "landed_at"]
 
 
@@ -129,18 +133,19 @@ def effective_meta(responses: DataFrame, root_field: str) -> DataFrame:
     )
 
 
-def with_bodies(responses: DataFrame, chosen: DataFrame, root_field: str) -> DataFrame:
-    """Join chosen response ids back to the root's JSON text.
+def with_root(responses: DataFrame, chosen: DataFrame, root_field: str, value_type: T.DataType) -> DataFrame:
+    """Add the parsed root object of chosen responses as ``root``, a map of ``value_type``.
 
-    ``chosen`` carries the metadata columns to keep; only ``response_id`` joins.
-    The chosen side is one narrow row per batch; adaptive execution broadcasts it
-    when it is small, so the text is never shuffled.
+    ``chosen`` is a narrow row per response with ``response_id`` and ``n_entries``.
     """
     if "root_json" in responses.columns:
         bodies = responses.where(F.col("reason").isNull()).select("response_id", "root_json")
     else:
         bodies = responses.select("response_id", root_text(root_field).alias("root_json"))
-    return chosen.join(bodies, "response_id", "inner")
+    if responses.select("response_id").count() <= BROADCAST_RESPONSES:
+        joined = bodies.join(F.broadcast(chosen), "response_id")
+        return joined.select(*chosen.columns, parse_root(value_type, F.col("n_entries")).alias("root"))
+    return chosen.join(bodies.select("response_id", parse_root(value_type).alias("root")), "response_id")
 
 
 def latest_run_per(pages: DataFrame, period: Column) -> DataFrame:

@@ -9,7 +9,7 @@ one task as one file, and a large one by several.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,15 +62,21 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def store_partitions(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
-    """Materialise ``df`` once, replace its partitions at ``path``, return the rows.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table or file is stored at ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def store_partitions(df: DataFrame, path: str, *partition_cols: str, dates: list | None = None) -> DataFrame:
+    """Materialise ``df`` once, replace its partitions and ``dates`` at ``path``, return the rows.
 
     The rows are written once unpartitioned (cheap to list and read), then by
     partition into the table; later steps read the materialised copy instead of
     recomputing the input or listing every partition folder.
     """
     rows = materialize(df)
-    replace_partitions(rows, path, *partition_cols)
+    replace_partitions(rows, path, *partition_cols, dates=dates)
     return rows
 
 
@@ -101,16 +107,53 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, run_date
     return read_partitioned(spark, path, schema).where(F.col(partition_col) == F.lit(run_date).cast("date"))
 
 
+def write_sequence(df: DataFrame, path: str, order: list[str]) -> None:
+    """Write rows in ascending order, nulls first: files read by name give one sorted sequence.
+
+    Ranges of rows are sorted side by side.  Rows equal in all of ``order`` stay in one file.
+    """
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+
+
+def read_sequence(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of :func:`write_sequence` with ``position``, their place in the sequence from 1.
+
+    A row's place is its place in its file, after the rows of all earlier files; only the
+    files' sizes are summed up in one task.
+    """
+    files = spark.read.schema(schema).parquet(path).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # Spark numbers files with at least five digits, so longer numbers come later.
+    number = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("bigint")
+    sizes = files.groupBy("_file").agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    position = (F.col("_start") + F.col("_row") + 1).alias("position")
+    return files.join(starts, "_file").select(position, *schema.fieldNames())
+
+
+def _checksums(df: DataFrame, partition_col: str, columns: list[str]) -> DataFrame:
+    """Number of rows and two sums of row hashes per partition value; the order of rows doesn't matter."""
+    # Hashes skip nulls, so the null columns are hashed with the values.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return df.groupBy(partition_col).agg(F.struct(F.count("*"), *sums).alias("sums"))
+
+
 def missing_and_extra(expected: DataFrame, stored: DataFrame, partition_col: str) -> DataFrame:
     """Per partition value of ``expected``: rows missing from and extra in storage.
 
-    Multiset differences (EXCEPT ALL) over all columns; nulls compare equal.
+    Partition values with equal checksums are equal.  Only the rows of the others are
+    compared, as multisets (EXCEPT ALL) over all columns; nulls compare equal.
     """
     cols = expected.columns
     stored = stored.select(*cols)
+    written = _checksums(expected, partition_col, cols)
+    found = _checksums(stored, partition_col, cols).withColumnRenamed("sums", "_found")
+    written = materialize(written.join(found, partition_col, "left").select(partition_col, (F.col("sums").eqNullSafe(F.col("_found"))).alias("_same")), "checksums")
+    differ = F.broadcast(written.where(~F.col("_same")).select(partition_col))
+    expected, stored = (rows.join(differ, partition_col, "left_semi").select(*cols) for rows in (expected, stored))
     missing = expected.exceptAll(stored).groupBy(partition_col).agg(F.count("*").alias("missing"))
     extra = stored.exceptAll(expected).groupBy(partition_col).agg(F.count("*").alias("extra"))
-    written = expected.select(partition_col).distinct()
     zero = F.lit(0).cast("bigint")
     return (
         written.join(missing, partition_col, "left")

@@ -17,6 +17,8 @@ from coinsight import schemas
 CATALOG = "catalog_responses"
 QUOTES = "quote_responses"
 LEGACY = "quote_history"
+LATE_CATALOG = "catalog_backfills"
+LATE_QUOTES = "quote_backfills"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,3 +56,17 @@ def quote_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, table_path(tables_dir, LEGACY))
+
+
+def _read_late(spark: SparkSession, path: str) -> DataFrame:
+    """Responses that landed late for older days; their page and batch numbers are stored wider."""
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RESPONSES.fields]
+    return spark.read.schema(schemas.LATE_RESPONSES).parquet(path).select(*columns)
+
+
+def late_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _read_late(spark, table_path(tables_dir, LATE_CATALOG))
+
+
+def late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _read_late(spark, table_path(tables_dir, LATE_QUOTES))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-LANDED = ["catalog_responses", "quote_responses", "quote_history"]
+LANDED = ["catalog_responses", "quote_responses", "quote_history", "catalog_backfills", "quote_backfills"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

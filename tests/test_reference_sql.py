@@ -7,6 +7,7 @@ import pytest
 from coinsight.plans import catalog_queries as cq
 from coinsight.plans import history_queries as hq
 from coinsight.plans import quote_queries as qq
+from coinsight.plans import warehouse_queries as wq
 from coinsight.reference_sql import reference_queries
 from coinsight.streaming import jobs as sj
 from tests.compare import assert_same_rows, duckdb_rows
@@ -72,6 +73,10 @@ QUERIES = {
     "stream_reject_counts": sj.stream_reject_counts,
     "stream_run_completeness": sj.stream_run_completeness,
     "refresh_changes": sj.refresh_changes,
+    "stream_price_changes": sj.stream_price_changes,
+    "refresh_changes_late_rows": wq.refresh_changes_late_rows,
+    "backfill_older_days": wq.backfill_older_days,
+    "export_history_by_date": wq.export_history_by_date,
 }
 
 REFERENCE = reference_queries()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coinsight.operators import catalog as C
 from coinsight.operators import quotes as Q
 from coinsight.operators.series import build_price_changes
+from coinsight.plans import change_table
 from coinsight.plans import quote_queries as qq
 from coinsight.plans import warehouse as W
 from coinsight.sources import sinks, tables
@@ -50,8 +51,7 @@ def test_refresh_after_late_rows_equals_full_build(spark):
     late = [("ABC", "USD", "2024-05-03 15:00:00", 500.0), ("ABC", "USD", "2024-09-01 11:00:00", 999.0)]
     loaded = _rows(spark, late)
     sinks.replace_partitions(loaded, wh.path("quotes_history"), "run_date")
-    since = loaded.agg(F.min("run_date")).first()[0]
-    got = W.refresh_changes_from(spark, [wh.path("legacy_history"), wh.path("quotes_history")], wh.path("price_changes"), since)
+    got = change_table.refresh(spark, wh, [dt.date(2024, 5, 3), dt.date(2024, 9, 1)])
     full = build_price_changes(stored.unionByName(loaded)).select(*W.CHANGE_ORDER)
     assert_same_rows(got.collect(), got.columns, full.collect(), full.columns, label="refresh")
 
