@@ -132,7 +132,7 @@ class TokenAutomaton:
 
 
 class WordCoder:
-    """Encodes and decodes texts as a vocabulary file's own library does."""
+    """Encodes texts as a vocabulary file's own library does."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
@@ -147,9 +147,6 @@ class WordCoder:
             words = words.replace(name, members)
         self.split = re.compile(words)
         self.automaton = TokenAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self.labels = np.full(max([*model["vocab"].values(), *self.special.values()]) + 1, "", dtype=object)
-        for text, token in [*model["vocab"].items(), *self.special.items()]:
-            self.labels[token] = text
         self.letters = byte_letters()
         self.words = Recent(self._ids, WORD_CACHE)
 
@@ -175,10 +172,6 @@ class WordCoder:
             place = match.end()
         return b"".join([*parts, self._plain(text[place:])])
 
-    def decode(self, ids: bytes) -> str:
-        """The labels of the tokens, special ones included, with spaces between them."""
-        return " ".join(self.labels[np.frombuffer(ids, dtype="<u4")].tolist())
-
 
 @lru_cache(maxsize=1)
 def coder(vocabulary: str) -> WordCoder:
@@ -186,6 +179,21 @@ def coder(vocabulary: str) -> WordCoder:
     return WordCoder(vocabulary)
 
 
+@lru_cache(maxsize=1)
+def labels(vocabulary: str) -> np.ndarray:
+    """The label of each token's arcs, special tokens included."""
+    spec = json.loads(vocabulary)
+    tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    found = np.full(max(tokens.values()) + 1, "", dtype=object)
+    found[list(tokens.values())] = list(tokens)
+    return found
+
+
+def decode(ids: bytes, vocabulary: str) -> str:
+    """The labels of the tokens with spaces between them, as a vocabulary without a decoder writes them."""
+    return " ".join(labels(vocabulary)[np.frombuffer(ids, dtype="<u4")].tolist())
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of every whole text.
 
@@ -207,13 +215,12 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 def decode_documents(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """The rows of :func:`encode_documents` with ``decoded``, the text that the ids stand for."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = coder(vocabulary)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.slice(first, 1000)
-                texts = pa.array([decoder.decode(ids) for ids in part.column("ids").to_pylist()], pa.string())
+                texts = pa.array([decode(ids, vocabulary) for ids in part.column("ids").to_pylist()], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     tokens = tokens.select("doc_id", "n_tokens", "ids")
-    return tokens.mapInArrow(decode, "doc_id bigint, n_tokens bigint, ids binary, decoded string")
+    return tokens.mapInArrow(write, "doc_id bigint, n_tokens bigint, ids binary, decoded string")

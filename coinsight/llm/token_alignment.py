@@ -13,13 +13,17 @@ back, so no text is sent to be joined with them.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -28,67 +32,43 @@ from pyspark.sql import functions as F
 from coinsight.llm.arrays import small_batches
 from coinsight.llm.recent import Recent
 from coinsight.llm.scratch import Scratch, documents
-from coinsight.llm.tokens import PieceEncoder, byte_letters
+from coinsight.llm.tokens import PARTS, byte_letters
 
-SLICE_BYTES = 16 << 20
-WINDOW_CACHE = 250_000  # windows in each half of a Python worker's memory; others are aligned again
-WORD_CACHE = 250_000
-SPACE = "▁"  # how piece vocabularies write a space
-CHANGED = b"\xff" * 4  # in place of ids: larger than any of them
-
-
-class PieceModel:
-    """A byte-pair model of pieces without any piece that goes on after a space.
-
-    Such a model encodes a text word by word, so a word is encoded once.
-    """
-
-    def __init__(self, model: bytes):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
-        if any(SPACE in p.lstrip(SPACE) for p in pieces):
-            raise ValueError("pieces with inner spaces are not supported")
-        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.words = Recent(self._word, WORD_CACHE)
-
-    def _word(self, word: str) -> bytes:
-        """The ids of a space and a word, or a mark where they stand for other bytes."""
-        ids = self.model.encode(word) if word else [self.model.piece_to_id(SPACE)]
-        same = b"".join([self.bytes[i] for i in ids]) == b" " + word.encode()
-        return array("I", ids).tobytes() if same else CHANGED
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a space and the text, or nothing where they stand for other bytes."""
-        if "  " in text or text[:1] == " " or text[-1:] == " ":
-            ids = self._word(text)
-        else:
-            known = self.words
-            ids = b"".join([known[word] for word in text.split(" ")])
-        return b"" if CHANGED in ids else ids
+SLICE_BYTES = 8 << 20
+WINDOW_CACHE = 400_000  # windows in each half of a Python worker's memory; others are aligned again
+SECOND = 1 << 31  # added to the second tokenizer's ids within a window
+NO_IDS = np.zeros(0, dtype=np.uint32)
 
 
 class Aligner:
     """Encodes texts with both tokenizers and aligns their windows."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        self.a = PieceEncoder(vocabulary, special_as_text=True, memory=WORD_CACHE)
-        self.b = PieceModel(model)
         spell = {chr(b): b for b in range(256)} | {letter: b for b, letter in byte_letters().items()}
-        vocab = self.a.tokenizer.get_vocab(with_added_tokens=False)
-        a_bytes = [b""] * (max(vocab.values()) + 1)
-        for text, token in vocab.items():
-            a_bytes[token] = bytes(map(spell.get, text))
-        self.lengths = [list(map(len, table)) for table in (a_bytes, self.b.bytes)]
-        self.names = [list(map(str, range(len(lengths)))) for lengths in self.lengths]
+        spec = json.loads(vocabulary)
+        special = {t["content"] for t in spec["added_tokens"]}
+        # Ids of byte-level vocabularies ascend in the order of their merges, so they serve as ranks.
+        ranks = {bytes(map(spell.get, text)): token for text, token in spec["model"]["vocab"].items() if text not in special}
+        self.a = tiktoken.Encoding("a", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
+        b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for text, token in ranks.items():
+            a_bytes[token] = text
+        self.pieces = b_bytes
+        self.lengths = [list(map(len, table)) for table in (a_bytes, b_bytes)]
+        self.names = [list(map(str, range(len(table)))) for table in (a_bytes, b_bytes)]
         self.sizes = [np.array(lengths, dtype=np.int64) for lengths in self.lengths]
-        self.spaced = [np.array([t[:1] == b" " for t in table]) for table in (a_bytes, self.b.bytes)]
+        self.spaced = [np.array([t[:1] == b" " for t in table]) for table in (a_bytes, b_bytes)]
         self.windows = Recent(self._align, WINDOW_CACHE)
+        self.aligned = 0
 
-    def _align(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """The groups of a window as text, and its linked ids as pairs of 32-bit integers."""
-        a, b = array("I", key[0]), array("I", key[1])
+    def _align(self, key: bytes) -> tuple[str, bytes, int]:
+        """The groups of a window as text, its linked ids as pairs of 32-bit integers, and a new number."""
+        ids = array("I", key)
         (size_a, size_b), (name_a, name_b) = self.lengths, self.names
-        rest_a, rest_b = iter(a), iter(b)
+        rest_a, rest_b = iter([i for i in ids if i < SECOND]), iter([i - SECOND for i in ids if i >= SECOND])
         x, y = next(rest_a), next(rest_b)
         text, names, links = name_a[x], name_b[y], [y, x]
         ahead = size_a[x] - size_b[y]  # bytes by which the tokens of a lead
@@ -105,32 +85,43 @@ class Aligner:
                 text += "|" + names
                 x = next(rest_a, None)
                 if x is None:
-                    return text, array("I", links).tobytes()
+                    self.aligned += 1
+                    return text, array("I", links).tobytes(), self.aligned
                 y = next(rest_b)
                 ahead = size_a[x] - size_b[y]
                 text, names = text + ";" + name_a[x], name_b[y]
             links += (y, x)
 
-    def cut(self, ids_a: bytes, ids_b: bytes) -> list[tuple[bytes, bytes]]:
-        """The windows of one text between verified ends that stand before a space in both."""
-        a, b = np.frombuffer(ids_a, dtype="<u4"), np.frombuffer(ids_b, dtype="<u4")
-        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        if ends_a[-1] != ends_b[-1]:
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both tokenizers for a space and the text; none unless both stand for its bytes.
+
+        A byte-level vocabulary keeps all bytes, so only the pieces are compared with the text.
+        """
+        whole = " " + text
+        pieces = self.b.encode(text)
+        if not text or b"".join([self.pieces[i] for i in pieces]) != whole.encode():
+            return NO_IDS, NO_IDS
+        return tuple(np.frombuffer(array("I", ids), dtype=np.uint32) for ids in (self.a.encode_ordinary(whole), pieces))
+
+    def cut(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
+        """The windows of one text between shared ends that stand before a space in both.
+
+        A window is given by the ids of the first tokenizer, then those of the second, marked.
+        """
+        if not len(a):
             return []
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         spaced = np.zeros(ends_a[-1] + 1, dtype=np.int8)
-        spaced[[0, -1]] = 2
         spaced[ends_a[:-1][self.spaced[0][a[1:]]]] = 1
         spaced[ends_b[:-1][self.spaced[1][b[1:]]]] += 1
-        cuts_a, cuts_b = ((4 * np.flatnonzero(spaced[ends] == 2) + 4).tolist() for ends in (ends_a, ends_b))
-        return [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
-
-    def tokens(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """The ids of both tokenizers for a space and each text; empty where they stand for other bytes.
-
-        A byte-level vocabulary keeps all bytes.
-        """
-        both = zip(self.a.encode([" " + t for t in texts]), [self.b.encode(t) if t else b"" for t in texts])
-        return [(ids_a, ids_b) if ids_b else (b"", b"") for ids_a, ids_b in both]
+        spaced[-1] = 2
+        cuts_a, cuts_b = (np.flatnonzero(spaced[ends] == 2) + 1 for ends in (ends_a, ends_b))
+        counts_a, counts_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+        both = np.empty(len(a) + len(b), dtype=np.uint32)
+        both[np.arange(len(a)) + np.repeat(cuts_b - counts_b, counts_a)] = a
+        both[np.arange(len(b)) + np.repeat(cuts_a, counts_b)] = b + np.uint32(SECOND)
+        data, ends = both.tobytes(), (4 * (cuts_a + cuts_b)).tolist()
+        return [data[i:j] for i, j in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -154,7 +145,7 @@ SLICE_SCHEMA = (
 )
 
 
-def _align_slices(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
+def _align_slices(docs: DataFrame, vocabulary: str, model: bytes, with_groups: bool) -> DataFrame:
     """A row for each text with the numbers of its windows, counted within its slice.
 
     The first row of a slice also has the slice's linked id pairs with their number of
@@ -164,20 +155,26 @@ def _align_slices(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = aligner(vocabulary, model)
         for number, batch in enumerate(small_batches(batches, "text", SLICE_BYTES)):
-            tokens = worker.tokens(batch.column("text").to_pylist())
-            numbers: dict[tuple[bytes, bytes], int] = {}
-            known, texts, windows = worker.windows, [], []
-            for ids_a, ids_b in tokens:
-                keys = worker.cut(ids_a, ids_b) if ids_a else []
-                texts.append(";".join([known[key][0] for key in keys]))
-                windows.append(np.array([numbers.setdefault(key, len(numbers)) for key in keys], dtype=np.int64))
-            links = [known[key][1] for key in numbers]
+            known, texts, counts, n_groups, windows = worker.windows, [], [], [], []
+            for text in batch.column("text"):
+                ids_a, ids_b = worker.tokens(text.as_py())
+                counts.append((len(ids_a), len(ids_b)))
+                found = [known[key] for key in worker.cut(ids_a, ids_b)]
+                groups = ";".join([window[0] for window in found])
+                n_groups.append(groups.count("|"))
+                texts.append(groups if with_groups or not groups else hashlib.sha256(groups.encode()).hexdigest())
+                windows.append(np.array([window[2] for window in found], dtype=np.int64))
+            used = np.zeros(worker.aligned + 1, dtype=bool)
+            used[np.concatenate(windows)] = True
+            places = np.cumsum(used) - 1
+            windows = [places[w] for w in windows]
+            links = [window[1] for window in sorted([w for w in known.values() if used[w[2]]], key=itemgetter(2))]
             sizes = np.array([len(x) // 8 for x in links], dtype=np.int64)
             pairs, places = np.unique(np.frombuffer(b"".join(links), dtype="<i8"), return_inverse=True)
-            uses = np.bincount(np.concatenate(windows), minlength=len(numbers)) if windows else sizes
+            uses = np.bincount(np.concatenate(windows), minlength=len(links))
             totals = np.bincount(places, np.repeat(uses, sizes), len(pairs)).astype(np.int64)
-            n_a, n_b = (np.array([len(t[i]) // 4 for t in tokens], dtype=np.int64) for i in (0, 1))
-            n_groups = np.array([t.count("|") for t in texts], dtype=np.int64)
+            n_a, n_b = np.array(counts, dtype=np.int64).T
+            n_groups = np.array(n_groups, dtype=np.int64)
             rest = [None] * (len(batch) - 1)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -194,7 +191,6 @@ def _align_slices(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
                 [field.split()[0] for field in SLICE_SCHEMA.split(", ")],
             )
             worker.windows.trim()
-            worker.b.words.trim()
 
     return documents(docs).mapInArrow(align, SLICE_SCHEMA)
 
@@ -227,11 +223,7 @@ def align_documents(docs: DataFrame, vocabulary: str, model: bytes, with_groups:
     columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "token_alignment")
-    slices = _align_slices(docs, vocabulary, model)
-    if not with_groups:
-        digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-        slices = slices.withColumn("groups_sha256", digest).drop("groups")
-    slices = scratch.store(slices, "slices")
+    slices = scratch.store(_align_slices(docs, vocabulary, model, with_groups), "slices")
     totals = linked_ids(slices).select("pair", F.col("links").alias("total"), "best")
     weights = _slice_pairs(slices).select(F.col("slice").alias("of_slice"), "pair").join(totals, "pair")
     groups = "groups" if with_groups else "groups_sha256"
@@ -248,7 +240,7 @@ def align_documents(docs: DataFrame, vocabulary: str, model: bytes, with_groups:
             each = ends[starts[1:]] - ends[starts[:-1]]
             found.append(pa.array([int(each[_unpack(x.as_py())].sum()) for x in texts.column("windows")], pa.int64()))
         columns = [texts.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
-        return pa.table([*columns, found[1], found[0], texts.column(groups)], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups])
+        return pa.table([*columns, found[1], found[0], texts.column("groups")], names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups])
 
     texts = slices.drop("pairs", "links")
     schema = f"doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, {groups} string"

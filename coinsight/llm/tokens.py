@@ -28,7 +28,8 @@ _SPLIT = re.compile(r" (?=\S)")
 _SPACES = re.compile(r" (?:\s|\Z)")
 
 # The split pattern of byte-level BPE vocabularies.
-_PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PARTS = regex.compile(PARTS)
 # Texts of Latin letters and no special token; all others go through the whole library.
 _PLAIN = re.compile(r"[^<\u0250-\U0010ffff]*\Z")
 
@@ -44,24 +45,20 @@ _LETTERS = byte_letters()
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    With ``special_as_text``, a special token's string in a text is ordinary text.
-    """
-
-    def __init__(self, vocabulary: str, special_as_text: bool = False, memory: int = PIECE_CACHE):
+    def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = special_as_text
         self.model = self.tokenizer.model
-        self.pieces = Recent(self._piece, memory)
+        self.pieces = Recent(self._piece, PIECE_CACHE)
         self.marks = {mark: self._part(mark) for mark in string.punctuation}
 
     def _piece(self, piece: str) -> bytes:
         """The ids of a space and the piece behind it."""
+        if piece.isascii() and piece.isalpha():
+            return self._part("\u0120" + piece)
         if not _PLAIN.match(piece):
             return _pack(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids)
-        if piece.isalpha():
-            return self._part("\u0120" + _letters(piece))
         if piece[-1:] in self.marks and piece[:-1].isalpha():
             return self.pieces[piece[:-1]] + self.marks[piece[-1]]
         return b"".join([self._part(_letters(part)) for part in _PARTS.findall(" " + piece)])

@@ -75,7 +75,7 @@ def test_words_are_coded_like_the_library(spark, docs):
     for text in _mixed(1, 3000, 12):
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(coder.encode(text), dtype="<u4").tolist() == ids, repr(text)
-        assert coder.decode(coder.encode(text)) == library.decode(ids, skip_special_tokens=False)
+        assert bpe_automaton.decode(coder.encode(text), vocabulary) == library.decode(ids, skip_special_tokens=False)
     tokens = bpe_automaton.encode_documents(docs, vocabulary)
     got = bpe_automaton.decode_documents(tokens, vocabulary).collect()
     expected = []
@@ -136,11 +136,18 @@ def test_aligned_tokens_equal_all_overlaps(docs):
     assert token_alignment.align_documents(docs.limit(0), vocabulary, model).count() == 0
 
 
-def test_words_of_the_piece_model_encode_like_whole_texts():
-    words = token_alignment.PieceModel(read_model("piece_bpe_32k.model"))
-    for text in _mixed(8, 3000, 10):
-        ids = words.encode(text) if text else b""
-        assert not ids or np.frombuffer(ids, dtype="<u4").tolist() == words.model.encode(text), repr(text)
+def test_windows_hold_all_tokens_and_start_with_a_space():
+    aligner = token_alignment.Aligner(read_vocabulary(), read_model("piece_bpe_32k.model"))
+    whole = Tokenizer.from_str(read_vocabulary())
+    whole.encode_special_tokens = True
+    for text in _mixed(8, 2000, 10):
+        a, b = aligner.tokens(text)
+        assert not len(a) or a.tolist() == whole.encode(" " + text, add_special_tokens=False).ids, repr(text)
+        windows = [np.frombuffer(w, dtype="<u4") for w in aligner.cut(a, b)]
+        ids = np.concatenate([*windows, a[:0]])
+        assert ids[ids < token_alignment.SECOND].tolist() == a.tolist()
+        assert (ids[ids >= token_alignment.SECOND] - token_alignment.SECOND).tolist() == b.tolist()
+        assert all(aligner.spaced[0][w[0]] for w in windows)
 
 
 def _brute_ranks(documents: list[tuple], queries: list[tuple], k: int) -> set[tuple]:
