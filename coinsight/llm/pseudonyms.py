@@ -31,6 +31,13 @@ MORE = rf"(?:[ -](?!{USUAL})\d{{1,4}}(?![\p{{L}}\p{{N}}_%+@]|[.-][\p{{L}}\p{{N}}
 CARD = rf"(?<![\p{{L}}\p{{N}}])(?:{USUAL}{MORE}|\d(?:(?:[ -](?!{USUAL}))?\d){{12,18}}(?![\p{{L}}\p{{N}}]))"
 PATTERN = "|".join([SECRET, EMAIL, PHONE, SOCIAL, DATE, ADDRESS, CARD])
 
+# Letters beyond ASCII move within these runs of code points, given by first letter and size:
+# Latin with accents, Greek, Cyrillic, Hebrew, Arabic, kana, Han and Hangul.
+LETTERS = [
+    (0xC0, 23), (0xD8, 7), (0xDF, 24), (0xF8, 8), (0x100, 128), (0x391, 17), (0x3A3, 7), (0x3B1, 25), (0x410, 32), (0x430, 32), (0x450, 16),
+    (0x5D0, 27), (0x621, 26), (0x641, 10), (0x3041, 86), (0x30A1, 90), (0x4E00, 20992), (0xAC00, 11172),
+]
+
 FIRST_DAY, DAYS_A, DAYS_B = "1800-01-01", 189, 773  # 189 * 773 days are the 400 years of a calendar cycle
 
 
@@ -43,12 +50,18 @@ def _byte(digest: Column, i: Column) -> Column:
 
 
 def _shift(text: Column, digest: Column) -> Column:
-    """Move every digit and ASCII letter within its own class."""
+    """Move every digit and letter within its own class; letters of rare scripts within 16 code points."""
 
     def moved(c: Column, i: Column) -> Column:
         code, by = F.ascii(c), _byte(digest, i)
         ring = lambda first, size: F.char(F.pmod(code - first + by, F.lit(size)) + first)
-        return F.when(c.rlike("^[0-9]$"), ring(48, 10)).when(c.rlike("^[a-z]$"), ring(97, 26)).when(c.rlike("^[A-Z]$"), ring(65, 26)).otherwise(c)
+        written = lambda number: F.decode(F.unhex(F.lpad(F.hex(number), 4, "0")), "UTF-16BE")
+        other = F.when(~c.rlike(r"^\p{L}$") | (code > 0xFFFF), c)
+        for first, size in LETTERS:
+            other = other.when(code.between(first, first + size - 1), written(F.pmod(code - first + by, F.lit(size)) + first))
+        other = other.otherwise(written(code - F.pmod(code, F.lit(16)) + F.pmod(code + by, F.lit(16))))
+        moved = F.when(c.rlike("^[0-9]$"), ring(48, 10)).when(c.rlike("^[a-z]$"), ring(97, 26)).when(c.rlike("^[A-Z]$"), ring(65, 26))
+        return moved.when(code < 128, c).otherwise(other)
 
     return F.array_join(F.transform(F.split(text, ""), moved), "")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from coinsight.llm.tokens import read_model, read_vocabulary
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-# Values are linked across all runs that use the same key; set a secret one in production.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "corpus")
+# Values are linked across all runs that use the same secret key; without one, within this process.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
