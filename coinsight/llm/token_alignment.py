@@ -18,6 +18,7 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -34,8 +35,11 @@ from coinsight.llm.recent import Recent
 from coinsight.llm.scratch import Scratch, documents
 from coinsight.llm.tokens import PARTS, byte_letters
 
-SLICE_BYTES = 8 << 20
-WINDOW_CACHE = 400_000  # windows in each half of a Python worker's memory; others are aligned again
+SLICE_BYTES = 4 << 20
+WINDOW_CACHE = 300_000  # windows in each half of a Python worker's memory; others are aligned again
+WORD_CACHE = 300_000  # the same for words split into pieces
+TEXTS = 256  # texts encoded together
+CHANGED = b"\xff" * 4  # in place of ids: larger than any of them
 SECOND = 1 << 31  # added to the second tokenizer's ids within a window
 NO_IDS = np.zeros(0, dtype=np.uint32)
 
@@ -61,6 +65,9 @@ class Aligner:
         self.names = [list(map(str, range(len(table)))) for table in (a_bytes, b_bytes)]
         self.sizes = [np.array(lengths, dtype=np.int64) for lengths in self.lengths]
         self.spaced = [np.array([t[:1] == b" " for t in table]) for table in (a_bytes, b_bytes)]
+        if any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError("pieces with inner spaces are not supported")
+        self.words = Recent(self._word, WORD_CACHE)
         self.windows = Recent(self._align, WINDOW_CACHE)
         self.aligned = 0
 
@@ -92,16 +99,34 @@ class Aligner:
                 text, names = text + ";" + name_a[x], name_b[y]
             links += (y, x)
 
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both tokenizers for a space and the text; none unless both stand for its bytes.
+    def _word(self, word: str, ids: list[int] | None = None) -> bytes:
+        """The piece ids of a space and a word, or a mark where they stand for other bytes."""
+        ids = self.b.encode(word) if ids is None else ids
+        same = b"".join([self.pieces[i] for i in ids]) == b" " + word.encode()
+        return array("I", ids).tobytes() if same else CHANGED
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode all new words in one call, which is faster than one by one."""
+        new = [w for w in words if w not in self.words and w not in self.words.old]
+        self.words.update((word, self._word(word, ids)) for word, ids in zip(new, self.b.encode(new, num_threads=1)))
+
+    def tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of both tokenizers for a space and each text; none unless both stand for its bytes.
 
         A byte-level vocabulary keeps all bytes, so only the pieces are compared with the text.
+        No piece goes on after a space, so words between single spaces have the same pieces anywhere.
         """
-        whole = " " + text
-        pieces = self.b.encode(text)
-        if not text or b"".join([self.pieces[i] for i in pieces]) != whole.encode():
-            return NO_IDS, NO_IDS
-        return tuple(np.frombuffer(array("I", ids), dtype=np.uint32) for ids in (self.a.encode_ordinary(whole), pieces))
+        split = [[t] if "  " in t or t[:1] == " " or t[-1:] == " " else t.split(" ") for t in texts]
+        self._learn(set().union(*split))
+        known, found = self.words, []
+        for text, words in zip(texts, split):
+            ids = b"".join([known[word] for word in words]) if text else b""
+            if not text or CHANGED in ids:
+                found.append((NO_IDS, NO_IDS))
+            else:
+                found.append((np.frombuffer(array("I", self.a.encode_ordinary(" " + text)), dtype=np.uint32), np.frombuffer(ids, dtype=np.uint32)))
+        self.words.trim()
+        return found
 
     def cut(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
         """The windows of one text between shared ends that stand before a space in both.
@@ -156,8 +181,8 @@ def _align_slices(docs: DataFrame, vocabulary: str, model: bytes, with_groups: b
         worker = aligner(vocabulary, model)
         for number, batch in enumerate(small_batches(batches, "text", SLICE_BYTES)):
             known, texts, counts, n_groups, windows = worker.windows, [], [], [], []
-            for text in batch.column("text"):
-                ids_a, ids_b = worker.tokens(text.as_py())
+            groups_of_texts = (batch.column("text").slice(first, TEXTS).to_pylist() for first in range(0, len(batch), TEXTS))
+            for ids_a, ids_b in chain.from_iterable(map(worker.tokens, groups_of_texts)):
                 counts.append((len(ids_a), len(ids_b)))
                 found = [known[key] for key in worker.cut(ids_a, ids_b)]
                 groups = ";".join([window[0] for window in found])

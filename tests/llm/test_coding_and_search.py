@@ -140,8 +140,9 @@ def test_windows_hold_all_tokens_and_start_with_a_space():
     aligner = token_alignment.Aligner(read_vocabulary(), read_model("piece_bpe_32k.model"))
     whole = Tokenizer.from_str(read_vocabulary())
     whole.encode_special_tokens = True
-    for text in _mixed(8, 2000, 10):
-        a, b = aligner.tokens(text)
+    texts = _mixed(8, 2000, 10)
+    for text, (a, b) in zip(texts, aligner.tokens(texts)):
+        assert not len(b) or b.tolist() == aligner.b.encode(text), repr(text)
         assert not len(a) or a.tolist() == whole.encode(" " + text, add_special_tokens=False).ids, repr(text)
         windows = [np.frombuffer(w, dtype="<u4") for w in aligner.cut(a, b)]
         ids = np.concatenate([*windows, a[:0]])
