@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coinsight import schemas
 from coinsight.functions.formats import calendar_parts, scientific_notation
@@ -69,6 +70,21 @@ def monthly_entries(responses: DataFrame) -> DataFrame:
     return entries(responses, monthly_pages(responses)).withColumn("run_month", F.trunc("run_ts", "month"))
 
 
+def monthly_attributes(responses: DataFrame) -> DataFrame:
+    """Category and algorithm of every coin in each month's catalog run.
+
+    The last entry of a coin in document order counts; values that are not text are null.
+    """
+    fields = {"Category": "Categories", "Algorithm": "Algorithm"}
+    values = T.StructType([T.StructField(f, T.VariantType()) for f in fields.values()])
+    parsed = R.with_root(responses, monthly_pages(responses).select("response_id", "run_ts", "batch_id", "n_entries"), R.CATALOG_ROOT, values)
+    entry = parsed.select(F.trunc("run_ts", "month").alias("run_month"), "batch_id", F.posexplode("root").alias("pos", "Crypto", "entry"))
+    text = [F.when(F.schema_of_variant(f"entry.{f}") == "STRING", F.try_variant_get(f"entry.{f}", "$", "string")).alias(name) for name, f in fields.items()]
+    texts = entry.select("run_month", "Crypto", "batch_id", "pos", *text)
+    last = texts.groupBy("run_month", "Crypto").agg(F.max_by(F.struct(*fields), F.struct("batch_id", "pos")).alias("last"))
+    return last.select("run_month", "Crypto", "last.*")
+
+
 def daily_entries(responses: DataFrame) -> DataFrame:
     """Entries of each day's latest catalog run."""
     return entries(responses, daily_pages(responses))

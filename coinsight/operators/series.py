@@ -58,6 +58,18 @@ def calendar_changes(history: DataFrame, horizons=schemas.CHANGE_COLUMNS) -> Dat
     )
 
 
+def daily_price_panel(history: DataFrame) -> DataFrame:
+    """A price for every calendar day between a series' first and last quote.
+
+    Days without a quote carry the latest one forward; ``days_old`` is its age in days.
+    """
+    q = priced(history, cluster_by=SERIES).withColumn("_quoted", text_to_date(F.col("Timestamp")))
+    daily = q.groupBy(*SERIES, "_quoted").agg(F.max_by(F.struct("Price", "Market_Cap"), "Timestamp").alias("_last"))
+    until = F.coalesce(F.date_sub(F.lead("_quoted").over(_by_series("_quoted")), 1), F.col("_quoted"))
+    days = daily.withColumn("_until", until).withColumn("day", F.explode(F.sequence("_quoted", "_until")))
+    return days.select(*SERIES, "day", "_last.Price", "_last.Market_Cap", F.date_diff("day", "_quoted").alias("days_old"))
+
+
 def moving_averages(history: DataFrame) -> DataFrame:
     """Seven- and thirty-row moving averages of price, null until enough rows."""
     q = priced(history, cluster_by=SERIES)

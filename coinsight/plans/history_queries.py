@@ -84,6 +84,21 @@ def price_pivot_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_pivot_by_currency(_history(spark, tables_dir))
 
 
+def daily_price_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.daily_price_panel(_history(spark, tables_dir))
+
+
+def change_signal_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.change_signal_strength(_history(spark, tables_dir))
+
+
+def aggregated_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly market cap by category and algorithm, stored by month."""
+    responses = W.validated(tables.catalog_responses(spark, tables_dir), "catalog")
+    sums = market.aggregated_fact(_history(spark, tables_dir), catalog.monthly_attributes(responses))
+    return sinks.store_partitions(sums, fresh_folder(spark, "aggregated_fact"), "run_month")
+
+
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.moving_averages(_history(spark, tables_dir))
 

@@ -21,6 +21,7 @@ daily_fact     (none)                  replace the table with the latest day
 fact_history   run_date                replace the days present
 price_changes  Date_column             replace the table (or dates from a day on)
 series_tails   (none)                  replace the table
+change_log     loaded                  add the loads since the last one recorded
 ============== ======================= =========================================
 
 A load replaces all dates it has responses for, also those that come out empty.

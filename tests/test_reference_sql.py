@@ -26,6 +26,9 @@ QUERIES = {
     "series_gaps": hq.series_gaps,
     "rerun_conflicts": hq.rerun_conflicts,
     "price_pivot_by_currency": hq.price_pivot_by_currency,
+    "daily_price_panel": hq.daily_price_panel,
+    "change_signal_strength": hq.change_signal_strength,
+    "aggregated_fact": hq.aggregated_fact,
     "cumulative_returns": hq.cumulative_returns,
     "moving_averages": hq.moving_averages,
     "rolling_volatility": hq.rolling_volatility,
