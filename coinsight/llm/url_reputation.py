@@ -3,7 +3,7 @@
 Pages with a known outcome give every host a share of bad pages.  Most hosts have
 few such pages, so their share is shrunk: the suffix's rate is the prior of its
 registered domains, a domain's rate the prior of its hosts.  How strongly follows
-from how much the shares differ at that level (an empirical-Bayes estimate for the
+from how much the shares differ below one parent (an empirical-Bayes estimate for the
 beta-binomial model).  A host without labelled pages is judged by its registered
 domain, else by its suffix.  A page is blocked only if the lower bound of the
 posterior rate lies above the limit, so hosts of unknown suffixes pass.
@@ -42,52 +42,66 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return (nothing, nothing) if name is None else (name, verdict)
 
 
-def _strength(level: DataFrame) -> tuple[float, float]:
-    """Overall bad rate of a level and how many pages its prior is worth.
+def registered_domain(host: Column) -> Column:
+    """The part of a host that its owner registered: the label before the suffix, with it.
 
-    Moment estimate: the shares' spread beyond what counting alone explains.
+    The suffix is the last label, or two labels such as ``co.uk`` under a country's.
     """
-    sums = level.where("pages > 0").agg(
+    pattern = r"[^.]+\.((ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
+    found = F.regexp_extract(host, pattern, 0)
+    return F.when(found == "", host).otherwise(found)
+
+
+def _strength(level: DataFrame, parent: str | None = None) -> float:
+    """How many pages the prior of a level is worth.
+
+    Moment estimate: how far the shares of bad pages spread around the share of their ``parent``,
+    beyond what counting alone explains.
+    """
+    n, bad = F.col("n"), F.col("bad")
+    groups = level.where("pages > 0").groupBy(*[parent] if parent else []).agg(
         F.count("*").alias("k"), F.sum("bad").alias("bad"), F.sum("pages").alias("n"),
-        F.sum(F.col("pages") * F.col("pages")).alias("n2"), F.sum(F.col("bad") * F.col("bad") / F.col("pages")).alias("b2"),
-    ).first()
-    if not sums.n:
-        return 0.0, 1.0
-    rate = sums.bad / sums.n
-    noise, free = rate * (1 - rate), sums.n - sums.n2 / sums.n
-    if sums.k < 2 or noise == 0 or free <= 0:
-        return rate, 100.0
-    spread = (sums.b2 - sums.n * rate * rate - (sums.k - 1) * noise) / (free * noise)
-    return rate, min(100.0, max(1.0, 1 / spread - 1)) if spread > 0 else 100.0
+        F.sum(F.col("pages") * F.col("pages")).alias("n2"), F.sum(bad * bad / F.col("pages")).alias("b2"),
+    )
+    noise = bad / n * (1 - bad / n)
+    excess, free = F.col("b2") - bad * bad / n - (F.col("k") - 1) * noise, noise * (n - F.col("n2") / n)
+    sums = groups.where("n > 0").agg(F.sum(excess).alias("excess"), F.sum(free).alias("free")).first()
+    spread = sums.excess / sums.free if sums.free else 0
+    return min(100.0, max(1.0, 1 / spread - 1)) if spread > 0 else 100.0
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior bad rate and its spread for each host of ``outcomes`` (host, bad 0 or 1).
 
-    The registered domain is taken as the last two labels of a host, the suffix as
-    the last one.  Rows with a null outcome only name a host: without other rows it has the
-    rate and spread of its domain, else of its suffix, else null.  Rows with a null host take no part.
+    Rows with a null outcome only name a host: without other rows it has the rate of its registered
+    domain, else of its suffix, else null, and spreads as much as hosts of one domain do.
+    Rows with a null host take no part.
     """
     hosts = outcomes.where("host is not null").groupBy("host").agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    hosts = hosts.withColumn("domain", registered_domain(F.col("host")))
     hosts = Scratch(outcomes.sparkSession, "reputation").store(hosts, "hosts")
-    hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
+    suffix = F.regexp_replace("domain", r"^[^.]*\.", "").alias("suffix")
+    domains = hosts.groupBy("domain", suffix).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
-    rate, strength = _strength(suffixes)
+    total = suffixes.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
+    rate = total.bad / total.pages if total.pages else 0.0
 
-    def shrunk(prior: Column, weight: float) -> Column:
-        return (prior * weight + F.col("bad")) / (F.col("pages") + weight)
+    def posterior(level: DataFrame, name: str, weight: float) -> DataFrame:
+        """Shrink each rate to its prior; the variance is that of the rate and what is left of the prior's."""
+        size = F.col("pages") + weight
+        mean = (F.col("prior") * weight + F.col("bad")) / size
+        variance = mean * (1 - mean) / (size + 1) + F.pow(weight / size, F.lit(2)) * F.col("prior_variance")
+        return level.select(name, "pages", mean.alias("mean"), variance.alias("variance"))
 
-    def spread(mean: Column, weight: float, above: Column) -> Column:
-        return F.when(F.col("pages") > 0, F.sqrt(mean * (1 - mean) / (F.col("pages") + weight + 1))).otherwise(above)
+    def prior(level: DataFrame, name: str) -> DataFrame:
+        return level.select(name, F.col("mean").alias("prior"), F.col("variance").alias("prior_variance"))
 
-    mean = F.when(F.col("pages") > 0, shrunk(F.lit(rate), strength))
-    suffixes = suffixes.select("suffix", mean.alias("suffix_rate"), spread(mean, strength, F.lit(None)).alias("suffix_spread"))
-    domain_strength, host_strength = _strength(domains)[1], _strength(hosts)[1]
-    mean = shrunk(F.col("suffix_rate"), domain_strength)
-    domains = domains.join(suffixes, "suffix").select("domain", mean.alias("domain_rate"), spread(mean, domain_strength, F.col("suffix_spread")).alias("domain_spread"))
-    mean = shrunk(F.col("domain_rate"), host_strength)
-    return hosts.join(domains, "domain").select("host", "pages", mean.alias("bad_rate"), spread(mean, host_strength, F.col("domain_spread")).alias("bad_rate_spread"))
+    known = suffixes.where("pages > 0").select("*", F.lit(rate).alias("prior"), F.lit(0.0).alias("prior_variance"))
+    suffixes = posterior(known, "suffix", _strength(suffixes))
+    domain_strength, host_strength = _strength(domains, "suffix"), _strength(hosts, "domain")
+    domains = posterior(domains.join(prior(suffixes, "suffix"), "suffix", "left"), "domain", domain_strength)
+    hosts = posterior(hosts.join(prior(domains, "domain"), "domain"), "host", host_strength)
+    return hosts.select("host", "pages", F.col("mean").alias("bad_rate"), F.sqrt("variance").alias("bad_rate_spread"))
 
 
 def judge_pages(pages: DataFrame, labels: DataFrame, rules: dict[str, str], limit: float = 0.5, z: float = 1.645) -> DataFrame:
@@ -102,8 +116,9 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: dict[str, str], limi
     host, path = url_parts(F.col("url").cast("string"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     bad = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).when(F.col("toxic").isNotNull() | F.col("quality").isNotNull(), 0)
-    known = labels.groupBy(F.col("doc_id").cast("bigint").alias("number")).agg(F.max(bad).alias("bad")).where("number is not null and bad is not null")
-    number = F.expr(r"try_cast(regexp_extract(path, '/([0-9]{1,18})([.][a-z]+)?/?$', 1) as bigint)")
+    known = labels.groupBy(F.col("doc_id").cast("bigint").alias("number")).agg(F.max(bad).alias("bad")).where("number >= 0 and bad is not null")
+    # Pages without a number get negative ones that match nothing and spread over all tasks.
+    number = F.expr(r"coalesce(try_cast(regexp_extract(path, '/([0-9]{1,18})([.][a-z]+)?/?$', 1) as bigint), -1 - pmod(xxhash64(page_id), 1000000))")
     outcomes = pages.select("host", number.alias("number")).join(known, "number", "left").select("host", "bad")
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("bad_rate") - z * F.col("bad_rate_spread") > limit, "block").otherwise("allow")
