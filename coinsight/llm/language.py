@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ class LanguageModel:
     languages: list[str]
     scores: np.ndarray  # (BUCKETS + 1, languages)
     scripts: np.ndarray  # (scripts + 1, languages), true where a language uses a script
+    common: np.ndarray  # (BUCKETS + 1,), what the scores leave out of each gram's log-probability
+    usual: np.ndarray  # (languages,), mean log-probability of a gram in text of a language
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -53,15 +56,17 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return np.where(_LETTER[data], (code * np.uint32(2654435761)) >> np.uint32(16), NOTHING)
 
 
-def learn(docs: DataFrame, sample: int = 30_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most about ``sample`` rows, drawn evenly by text hash.
+def learn(docs: DataFrame, per_language: int = 7_500) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of at most about ``per_language`` rows of each language, drawn evenly by text hash.
 
     Rows with a null text or language are left out.  The result's size depends on the
     number of languages alone.
     """
     labelled = docs.where("text is not null and lang is not null").select(F.col("lang").cast("string").alias("lang"), "text")
-    share = min(1.0, sample / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row per language.
+    shares = F.broadcast(labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")))
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    drawn = labelled.join(shares, "lang").where(place < F.col("share")).select("lang", "text")
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
@@ -81,11 +86,14 @@ def learn(docs: DataFrame, sample: int = 30_000) -> LanguageModel:
     table = np.zeros((BUCKETS + 2 + len(SCRIPTS), len(names)))
     table[counted.column("bucket").to_numpy(), row] = counted.column("n").to_numpy()
     grams = table[:BUCKETS] + 0.5
-    scores = np.log(grams / grams.sum(axis=0)) if len(names) else grams
-    scores = np.vstack([scores - scores.mean(axis=1, keepdims=True), np.zeros(len(names))]) if len(names) else np.zeros((BUCKETS + 1, 0))
+    chance = grams / grams.sum(axis=0)
+    common = np.log(chance).mean(axis=1) if len(names) else np.zeros(BUCKETS)
+    scores = np.vstack([np.log(chance) - common[:, None], np.zeros(len(names))])
+    usual = (table[:BUCKETS] * np.log(chance)).sum(axis=0) / np.maximum(table[:BUCKETS].sum(axis=0), 1)
     scripts = table[BUCKETS + 1 :]
     scripts[0] = 0
-    return LanguageModel(names.tolist(), scores.astype(np.float32), scripts > 0.01 * scripts.sum(axis=0))
+    common = np.append(common, 0).astype(np.float32)
+    return LanguageModel(names.tolist(), scores.astype(np.float32), scripts > 0.01 * scripts.sum(axis=0), common, usual)
 
 
 def word_scores(model: LanguageModel, data: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -131,10 +139,14 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PEN
     return label
 
 
-def predict(column: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Main language, its share of the word bytes, and the language spans of every text."""
+def predict(column: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array, pa.Array, pa.Array]:
+    """Main language, its share of the word bytes, the surprise and the language spans of every text.
+
+    The surprise is how much less likely the text's grams are than is usual in its languages, as
+    mean difference of natural logarithms.
+    """
     data, offsets = text_bytes(column)
-    parts, sizes, owners = [], [], []
+    parts, sizes, owners, grams = [], [], [], []
     known = np.zeros(len(column), dtype=bool)
     for a, b in slices(offsets) if model.languages else ():
         part, borders = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
@@ -143,15 +155,21 @@ def predict(column: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array,
         begin, end, owner = words(part, borders)
         if len(begin):
             parts.append(word_scores(model, part, begin))
+            found = _grams(part)
+            grams.append((np.add.reduceat(model.common[found], begin), np.add.reduceat((found != NOTHING).astype(np.int32), begin)))
             sizes.append(end - begin)
             owners.append(owner + a)
     n = len(column)
     owner = size = path = np.zeros(0, dtype=np.int64)
-    first = np.zeros(n + 1, dtype=np.int64)
+    first, surprise = np.zeros(n + 1, dtype=np.int64), np.zeros(n)
     if parts:
         owner, size = np.concatenate(owners), np.concatenate(sizes)
         first = np.searchsorted(owner, np.arange(n + 1))
-        path = best_path(np.concatenate(parts), first)
+        scores = np.concatenate(parts)
+        path = best_path(scores, first)
+        common, counts = map(np.concatenate, zip(*grams))
+        missing = model.usual[path] * counts - common - scores[np.arange(len(path)), path]
+        surprise = np.bincount(owner, missing, n) / np.maximum(np.bincount(owner, counts, n), 1)
     mass = np.zeros((n, max(1, len(model.languages))))
     np.add.at(mass, (owner, path), size)
     for row in np.flatnonzero(~known & (np.diff(offsets) > 0)):
@@ -168,39 +186,60 @@ def predict(column: pa.Array, model: LanguageModel) -> tuple[pa.Array, pa.Array,
         ["lang", "first_word", "n_words"],
     )
     spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[cut], np.arange(n + 1)).astype(np.int32)), spans)
-    return pa.array(names[np.where(known, mass.argmax(axis=1), -1)], pa.string()), pa.array(score), spans
+    return pa.array(names[np.where(known, mass.argmax(axis=1), -1)], pa.string()), pa.array(score), pa.array(surprise), spans
 
 
 def classify(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
     """The main language of every text and its language spans.
 
     Returns ``key``, ``lang_pred``, ``score`` (the share of the text's word bytes in that
-    language) and ``spans`` (language, first word, number of words).  ``lang_pred`` is
+    language), ``surprise`` (how unlike its languages the text is, see :func:`predict`) and
+    ``spans`` (language, first word, number of words).  ``lang_pred`` is
     ``und`` with score 0 for null texts, texts without a letter, and if nothing was
     learned.  Every row of ``docs`` gives one row; other columns are not used.
     """
 
     def label(batches):
         for batch in small_batches(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(0), *predict(batch.column(1), model)], [key, "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *predict(batch.column(1), model)], [key, "lang_pred", "score", "surprise", "spans"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, F.col("text").cast("string").alias("text")).mapInArrow(label, f"`{key}` {kind}, lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>")
+    return docs.select(key, F.col("text").cast("string").alias("text")).mapInArrow(label, f"`{key}` {kind}, lang_pred string, score double, surprise double, spans array<struct<lang: string, first_word: int, n_words: int>>")
+
+
+def unlearned_script(column: pa.Array, model: LanguageModel) -> np.ndarray:
+    """The share of each text's letters in scripts that no learned language uses; 0 without letters."""
+    data, offsets = text_bytes(column)
+    learned = model.scripts.any(axis=1)
+
+    def per_text(flags: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(flags[data], dtype=np.int32)])[offsets])
+
+    letters = _SCRIPT > 0
+    return per_text(letters & ~learned[_SCRIPT]) / np.maximum(per_text(letters), 1)
 
 
-def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5, surprise: float = 4.0) -> DataFrame:
     """The documents whose main language covers at least ``least`` of their words.
 
-    All columns stay; ``lang`` becomes the recognised language.  Null texts and texts
-    without a letter go.
+    Null texts, texts without a letter and texts mostly in a script that no learned language uses
+    go.  All columns stay; ``lang`` becomes the recognised language.  A text more surprising than
+    ``surprise`` may be in a related language that was not learned, or on an unusual subject: it
+    stays, and keeps its ``lang`` if it has one.
     """
     names = docs.columns
 
     def keep(batches):
         for batch in small_batches(batches, "text"):
-            lang, score, _ = predict(batch.column(names.index("text")), model)
-            columns = [lang if name == "lang" else column for name, column in zip(names, batch.columns)]
+            text = batch.column(names.index("text"))
+            lang, score, strange, _ = predict(text, model)
             good = (score.to_numpy() >= least) & (np.array(lang.to_pylist(), dtype=object) != UNKNOWN)
+            good &= unlearned_script(text, model) <= 0.5
+            columns = batch.columns
+            if "lang" in names:
+                at = names.index("lang")
+                old = columns[at].cast(pa.string())
+                columns[at] = pc.if_else(pc.and_(pc.greater(strange, surprise), pc.is_valid(old)), old, lang)
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(good))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -17,7 +17,7 @@ from coinsight.llm.tokens import read_vocabulary
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language and set ``lang`` to the recognised one."""
+    """Drop documents without a recognisable language or in an unlearned script; set ``lang`` to the recognised one."""
     return language.keep_recognised(docs, language.learn(docs))
 
 
