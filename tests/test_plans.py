@@ -6,6 +6,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from coinsight.operators import catalog as C
 from coinsight.operators import history as H
 from coinsight.operators import series as S
@@ -60,3 +62,15 @@ def test_series_reports_shuffle_the_history_once(spark):
         text = plan(df)
         exchanges = re.findall(r"Arguments: (hashpartitioning\([^)]*\))", text)
         assert exchanges and all(e.startswith("hashpartitioning(Crypto") for e in exchanges), exchanges
+
+
+BY_SERIES = [
+    S.stale_prices,
+]
+
+
+@pytest.mark.parametrize("report", BY_SERIES, ids=lambda f: f.__name__)
+def test_series_reports_use_more_tasks_for_more_rows(spark, monkeypatch, report):
+    history = tables.history(spark, data_dir("sf0.001")).where("Price > 0")
+    monkeypatch.setattr(H, "ROWS_PER_TASK", 100)
+    assert report(history).rdd.getNumPartitions() >= history.count() // 100
