@@ -67,6 +67,7 @@ def test_series_reports_shuffle_the_history_once(spark):
 BY_SERIES = [
     S.stale_prices,
     S.daily_price_panel,
+    H.yearly_returns,
 ]
 
 
