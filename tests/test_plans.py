@@ -68,6 +68,7 @@ BY_SERIES = [
     S.stale_prices,
     S.daily_price_panel,
     H.yearly_returns,
+    H.monthly_ohlc,
 ]
 
 
