@@ -69,6 +69,7 @@ BY_SERIES = [
     S.daily_price_panel,
     H.yearly_returns,
     H.monthly_ohlc,
+    H.rerun_conflicts,
 ]
 
 
