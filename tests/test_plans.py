@@ -70,6 +70,7 @@ BY_SERIES = [
     H.yearly_returns,
     H.monthly_ohlc,
     H.rerun_conflicts,
+    S.cumulative_returns,
 ]
 
 
