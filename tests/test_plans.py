@@ -71,6 +71,7 @@ BY_SERIES = [
     H.monthly_ohlc,
     H.rerun_conflicts,
     S.cumulative_returns,
+    S.max_drawdown,
 ]
 
 
