@@ -72,6 +72,7 @@ BY_SERIES = [
     H.rerun_conflicts,
     S.cumulative_returns,
     S.max_drawdown,
+    S.moving_averages,
 ]
 
 
