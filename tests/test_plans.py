@@ -73,6 +73,7 @@ BY_SERIES = [
     S.cumulative_returns,
     S.max_drawdown,
     S.moving_averages,
+    S.rolling_volatility,
 ]
 
 
