@@ -82,3 +82,9 @@ def test_series_reports_use_more_tasks_for_more_rows(spark, monkeypatch, report)
     history = tables.history(spark, data_dir("sf0.001")).where("Price > 0")
     monkeypatch.setattr(H, "ROWS_PER_TASK", 100)
     assert report(history).rdd.getNumPartitions() >= history.count() // 100
+
+
+def test_reports_by_date_use_more_tasks_for_more_rows(spark, monkeypatch):
+    history = tables.history(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(H, "ROWS_PER_TASK", 100)
+    assert re.search(rf"hashpartitioning\(Crypto#\d+, Currency#\d+, {-(-history.count() // 100)}\)", plan(H.run_calendar(history)))
