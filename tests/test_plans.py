@@ -10,6 +10,7 @@ import pytest
 
 from coinsight.operators import catalog as C
 from coinsight.operators import history as H
+from coinsight.operators import market
 from coinsight.operators import series as S
 from coinsight.sources import tables
 from tests.conftest import data_dir
@@ -88,3 +89,11 @@ def test_reports_by_date_use_more_tasks_for_more_rows(spark, monkeypatch):
     history = tables.history(spark, data_dir("sf0.001"))
     monkeypatch.setattr(H, "ROWS_PER_TASK", 100)
     assert re.search(rf"hashpartitioning\(Crypto#\d+, Currency#\d+, {-(-history.count() // 100)}\)", plan(H.run_calendar(history)))
+
+
+def test_signal_strength_is_null_where_all_coins_moved_alike(spark):
+    # Made-up quotes: both coins double from run to run.
+    rows = [(c, "USD", float(2**i), None, f"2024-01-0{i + 1} 00:00:00", "1", "Jan", 2024) for c in ("AAA", "BBB") for i in range(4)]
+    history = spark.createDataFrame(rows, "Crypto string, Currency string, Price double, Market_Cap double, Timestamp string, Day string, Month string, Year bigint")
+    found = market.change_signal_strength(history).collect()
+    assert [(r.horizon, r.coins, r.rank_correlation) for r in found] == [(1, 2, None)] * 2
