@@ -75,6 +75,7 @@ BY_SERIES = [
     S.max_drawdown,
     S.moving_averages,
     S.rolling_volatility,
+    S.price_spikes,
 ]
 
 
