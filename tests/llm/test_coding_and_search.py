@@ -10,6 +10,7 @@ import hashlib
 import math
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -202,3 +203,8 @@ def test_recent_values_are_kept_and_rare_ones_computed_again():
         assert memory[key] == key * 2
         memory.trim()
     assert made == [1, 2, 3, 4, 5, 2]
+
+
+def test_remembered_arcs_take_little_memory():
+    arcs = {u << 32: True for u in range(1, bpe_automaton.ARC_CACHE + 1)}  # made-up arcs
+    assert sys.getsizeof(arcs) + sum(map(sys.getsizeof, arcs)) < 64 << 20
