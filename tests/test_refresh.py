@@ -12,6 +12,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from coinsight.operators import catalog as C
@@ -200,3 +201,38 @@ def test_write_check_counts_rows_of_differing_dates_only(spark):
     stored = spark.createDataFrame([(None, 1, one), (1, None, one), (2, 2, two)], schema)
     got = sinks.missing_and_extra(expected, stored, "day").collect()
     assert {tuple(r) for r in got} == {(one, 1, 1), (two, 0, 0), (three, 1, 0)}
+
+
+def test_a_refresh_computes_altered_series_only_and_makes_up_for_a_broken_one(spark, monkeypatch):
+    wh = W.Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    stored = _rows(spark, _series("ABC", 0, 60, 100.0) + _series("XYZ", 5, 50, 10.0)).unionByName(_rows(spark, [(None, "USD", "2023-01-09 11:00:00", 3.0)]))
+    sinks.replace_partitions(stored, wh.path("legacy_history"), "run_date")
+    W.load_price_changes(spark, wh, stored)
+    computed = []
+
+    def spy(rows):
+        computed.append({r.Crypto for r in rows.select("Crypto").distinct().collect()})
+        return build_price_changes(rows)
+
+    monkeypatch.setattr(change_table, "build_price_changes", spy)
+    late = _rows(spark, [("ABC", "USD", "2023-01-20 15:00:00", 500.0)])
+    sinks.replace_partitions(late, wh.path("late_history"), "run_date")
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "replace_partitions", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            change_table.refresh(spark, wh, [dt.date(2023, 1, 20)])
+    later = _rows(spark, [("XYZ", "USD", "2023-02-20 15:00:00", 7.0)])
+    sinks.replace_partitions(later, wh.path("late_history"), "run_date")
+    got = change_table.refresh(spark, wh, [dt.date(2023, 2, 20)])
+    full = build_price_changes(stored.unionByName(late).unionByName(later)).select(*W.CHANGE_ORDER)
+    assert_same_rows(got.collect(), got.columns, full.collect(), full.columns, label="refresh")
+    assert computed == [{"ABC"}, {"ABC", "XYZ"}]
+
+
+def test_new_tables_are_written_once(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "materialize", lambda *_: 1 / 0)
+    wh = W.Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = _rows(spark, _series("ABC", 0, 9, 100.0))
+    assert W.load_price_changes(spark, wh, rows).count() == 9
+    legacy = rows.select(*[F.col(name).alias(landed) for landed, name in W.schemas.HISTORY_NAMES.items()])
+    assert W.load_legacy_history(spark, wh, legacy).count() == 9
